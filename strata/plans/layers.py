@@ -396,3 +396,13 @@ def gold_daily_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
         round2(F.sum("distance").over(upto)).alias("Total_trip_distance"),
         checked_int32(F.sum("passengers").over(upto), "passenger total").alias("Total_passengers"),
     )
+
+
+# Reference SQL (DuckDB): gold totals over the landed bronze records, the
+# result of gold_vendor_totals once drained, ingestion time left out.
+GOLD_VENDOR_TOTALS_SQL = """
+SELECT vendorID AS vendor_Id, round(sum(totalAmount), 2) AS Total_amount_per_vendor,
+       round(sum(tripDistance), 2) AS Total_trip_distance,
+       CAST(sum(passengerCount) AS INTEGER) AS Total_passengers
+FROM trip_records GROUP BY vendorID
+"""

@@ -218,3 +218,102 @@ def vendor_totals_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
         "Total_trip_distance",
         "Total_passengers",
     )
+
+
+# -- reference SQL (DuckDB) ---------------------------------------------------------
+# Independent statements of what some reports return, written for DuckDB over
+# the tables registered as views under their own names. Tests compare each
+# report with its statement.
+
+# UTC pickup date of epoch milliseconds truncated toward zero to the second,
+# null outside years 1 to 9999.
+_PICKUP_MS = "(tpepPickupDateTime - tpepPickupDateTime % 1000)"
+_PICKUP_DATE_SQL = (
+    f"CASE WHEN {_PICKUP_MS} BETWEEN -62135596800000 AND 253402300799000 "
+    f"THEN DATE '1970-01-01' + CAST(floor({_PICKUP_MS} / 86400000.0) AS INTEGER) END"
+)
+
+PARTITION_TRAFFIC_STATS_SQL = """
+SELECT hub_partition, count(*) AS deliveries, count(DISTINCT msg_id) AS messages,
+       count(*) - count(DISTINCT msg_id) AS replays,
+       min(enqueued_at) AS first_enqueued, max(enqueued_at) AS last_enqueued,
+       count(*) FILTER (WHERE partition_key IS NULL) AS null_keys
+FROM trip_messages GROUP BY hub_partition
+"""
+
+REPLAY_COPIES_SQL = """
+SELECT msg_id, count(*) AS copies, min(enqueued_at) AS first_enqueued
+FROM trip_messages GROUP BY msg_id HAVING count(*) > 1
+"""
+
+PRODUCER_RETRY_GROUPS_SQL = """
+SELECT min(msg_id) AS first_msg_id, max(msg_id) AS last_msg_id, count(DISTINCT msg_id) AS ids,
+       count(*) AS deliveries, CAST(octet_length(body) AS INTEGER) AS body_bytes
+FROM trip_messages WHERE body IS NOT NULL AND octet_length(body) > 0
+GROUP BY body HAVING count(DISTINCT msg_id) >= 2
+"""
+
+BODY_SIZE_STATS_SQL = """
+SELECT content_type, count(*) AS deliveries,
+       count(*) FILTER (WHERE body IS NULL OR octet_length(body) = 0) AS empty_bodies,
+       avg(octet_length(body)) AS avg_bytes, CAST(max(octet_length(body)) AS INTEGER) AS max_bytes
+FROM trip_messages GROUP BY content_type
+"""
+
+DISTINCT_TRIP_RECORDS_SQL = """
+SELECT vendorID, tpepPickupDateTime, tpepDropoffDateTime, passengerCount, tripDistance,
+       fareAmount, totalAmount, count(*) AS copies
+FROM trip_records
+GROUP BY vendorID, tpepPickupDateTime, tpepDropoffDateTime, passengerCount, tripDistance, fareAmount, totalAmount
+"""
+
+TOP_VENDORS_BY_TAKINGS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY amount DESC, vendorID) AS INTEGER) AS rank, vendorID, amount
+FROM (SELECT vendorID, round(sum(totalAmount), 2) AS amount FROM trip_records
+      WHERE vendorID IS NOT NULL GROUP BY vendorID HAVING sum(totalAmount) IS NOT NULL)
+QUALIFY rank <= 10
+"""
+
+VENDOR_DAILY_TOTALS_SQL = f"""
+SELECT vendorID, {_PICKUP_DATE_SQL} AS pickup_date, count(*) AS trips,
+       CAST(sum(passengerCount) AS BIGINT) AS passengers,
+       round(sum(tripDistance), 2) AS distance, round(sum(totalAmount), 2) AS amount
+FROM trip_records GROUP BY ALL
+"""
+
+TRIP_DURATION_STATS_SQL = f"""
+SELECT vendorID, count(*) AS trips, avg(m) AS avg_minutes, min(m) AS min_minutes, max(m) AS max_minutes
+FROM (SELECT vendorID, (tpepDropoffDateTime - tpepPickupDateTime) / 60000.0 AS m FROM trip_records
+      WHERE {_PICKUP_DATE_SQL} IS NOT NULL AND tpepDropoffDateTime > tpepPickupDateTime)
+GROUP BY vendorID
+"""
+
+PASSENGER_COUNT_HISTOGRAM_SQL = """
+SELECT passengerCount, count(*) AS trips, count(*) / (SELECT count(*) FROM trip_records) AS share
+FROM trip_records GROUP BY passengerCount
+"""
+
+VENDOR_DAILY_RANK_SQL = f"""
+SELECT pickup_date, vendorID, amount, CAST(rank() OVER (PARTITION BY pickup_date ORDER BY amount DESC) AS INTEGER) AS rank
+FROM (SELECT {_PICKUP_DATE_SQL} AS pickup_date, vendorID, round(sum(totalAmount), 2) AS amount
+      FROM trip_records WHERE vendorID IS NOT NULL AND {_PICKUP_DATE_SQL} IS NOT NULL
+      GROUP BY ALL HAVING sum(totalAmount) IS NOT NULL)
+"""
+
+VENDOR_CUMULATIVE_REVENUE_SQL = f"""
+SELECT vendorID, pickup_date, round(raw, 2) AS amount,
+       round(sum(raw) OVER (PARTITION BY vendorID ORDER BY pickup_date
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 2) AS cumulative_amount
+FROM (SELECT vendorID, {_PICKUP_DATE_SQL} AS pickup_date, sum(totalAmount) AS raw
+      FROM trip_records WHERE {_PICKUP_DATE_SQL} IS NOT NULL GROUP BY ALL)
+"""
+
+VENDOR_TOTALS_ENRICHED_SQL = """
+SELECT g.vendor_Id, r.vendor_name, r.fleet_size, r.vendor_id IS NOT NULL AS registered,
+       g.Total_amount_per_vendor, g.Total_trip_distance, g.Total_passengers
+FROM (SELECT vendorID AS vendor_Id, round(sum(totalAmount), 2) AS Total_amount_per_vendor,
+             round(sum(tripDistance), 2) AS Total_trip_distance,
+             CAST(sum(passengerCount) AS INTEGER) AS Total_passengers
+      FROM trip_records GROUP BY vendorID) g
+LEFT JOIN vendor_registry r ON r.vendor_id = g.vendor_Id
+"""
