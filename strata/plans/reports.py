@@ -15,12 +15,18 @@ from strata.functions.payload import PAYLOAD_SCHEMA
 from strata.operators import broker, quality, records, sketches, trips
 from strata.operators.joins import lookup_join
 from strata.operators.layers import full_payload_rows, silver_rows, vendor_totals
-from strata.sources.tables import read_messages, read_taxi_zones, read_trip_records, read_vendor_registry
+from strata.sources.tables import (
+    read_messages,
+    read_taxi_zones,
+    read_trip_records,
+    read_vendor_registry,
+    spread_small_scan,
+)
 
 
 def parsed_trips(spark: SparkSession, tables_dir: str, keep=("msg_id", "hub_partition", "enqueued_at")) -> DataFrame:
     """Every message delivery with broker metadata and the 21 payload fields."""
-    return full_payload_rows(read_messages(spark, tables_dir), keep=keep)
+    return full_payload_rows(spread_small_scan(read_messages(spark, tables_dir)), keep=keep)
 
 
 # -- messages: bodies and broker metadata ---------------------------------------

@@ -42,3 +42,18 @@ def read_taxi_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_vendor_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, VENDOR_REGISTRY)
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A large input already arrives in many file splits, and this is a no-op
+    for it. A small input packed into one Parquet row group would otherwise
+    run every expensive per-row step (such as JSON parsing) in a single task,
+    so it is redistributed round-robin first. Counting partitions only plans
+    the scan; no data is read.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
