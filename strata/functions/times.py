@@ -54,3 +54,10 @@ def utc_date(ts: Column | str) -> Column:
 def epoch_ms_of(ts: Column | str) -> Column:
     """Exact epoch milliseconds (with fraction) of a timestamp, as a double."""
     return F.unix_micros(_col(ts)) / 1000.0
+
+
+def utc_hour_from_ms(ms: Column | str) -> Column:
+    """UTC hour of day (0-23) of epoch milliseconds; null when the time is
+    null or out of range."""
+    whole = truncated_epoch_ms(ms)
+    return (F.pmod(whole, F.lit(MS_PER_DAY)) / 3_600_000).cast("int")

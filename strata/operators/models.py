@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.times import epoch_ms_to_timestamp, utc_date_from_ms
+from strata.functions.times import utc_date_from_ms, utc_hour_from_ms
 
 
 def _finite(*cols: str):
@@ -109,7 +109,7 @@ def tip_classifier(trips: DataFrame) -> DataFrame:
         (F.col("tipAmount") > 0).cast("double").alias("label"),
         F.col("tripDistance").alias("distance"),
         minutes.alias("minutes"),
-        F.hour(epoch_ms_to_timestamp(F.col("tpepPickupDateTime"))).cast("double").alias("hour"),
+        utc_hour_from_ms(F.col("tpepPickupDateTime")).cast("double").alias("hour"),
         F.coalesce(F.col("puLocationId"), F.lit("?")).alias("zone"),
         F.coalesce(F.col("vendorID"), F.lit("?")).alias("vendor"),
     ).where(_finite("distance", "minutes", "hour"))
@@ -149,7 +149,7 @@ def trip_duration_model(trips: DataFrame) -> DataFrame:
         "msg_id",
         minutes.alias("label"),
         F.col("tripDistance").alias("distance"),
-        F.hour(epoch_ms_to_timestamp(F.col("tpepPickupDateTime"))).cast("double").alias("hour"),
+        utc_hour_from_ms(F.col("tpepPickupDateTime")).cast("double").alias("hour"),
         F.coalesce(F.col("puLocationId"), F.lit("?")).alias("pu"),
         F.coalesce(F.col("doLocationId"), F.lit("?")).alias("do"),
     ).where(_finite("label", "distance", "hour") & (F.col("label") > 0) & (F.col("label") < 24 * 60) & (F.col("distance") >= 0))
@@ -186,7 +186,7 @@ def hourly_demand_forecast(trips: DataFrame, history_days: int = 28) -> DataFram
     """
     dated = trips.select(
         utc_date_from_ms(F.col("tpepPickupDateTime")).alias("d"),
-        F.hour(epoch_ms_to_timestamp(F.col("tpepPickupDateTime"))).alias("hour"),
+        utc_hour_from_ms(F.col("tpepPickupDateTime")).alias("hour"),
         "puLocationId",
     ).where(F.col("d").isNotNull() & F.col("puLocationId").isNotNull())
     last = dated.select(F.max("d")).scalar()

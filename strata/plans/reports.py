@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from strata.functions.payload import PAYLOAD_SCHEMA
 from strata.operators import broker, quality, records, sketches, trips
 from strata.operators.joins import lookup_join
-from strata.operators.layers import full_payload_rows, silver_rows, vendor_totals
+from strata.operators.layers import full_payload_rows, parse_messages, silver_rows, vendor_totals
 from strata.sources.tables import (
     read_messages,
     read_taxi_zones,
@@ -165,6 +165,27 @@ def fare_outlier_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trips.fare_outliers(parsed_trips(spark, tables_dir))
 
 
+def deduped_vendor_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold vendor totals counting each message id once: replayed deliveries
+    removed, producer retries (new ids) kept.
+
+    Bodies are parsed before deduplicating, so the shuffle on msg_id carries
+    five small columns rather than raw bodies; copies of one id are identical,
+    so any copy may stay.
+    """
+    fields = ("vendorID", "passengerCount", "tripDistance", "totalAmount")
+    parsed = parse_messages(spread_small_scan(read_messages(spark, tables_dir)), fields, keep=("msg_id",))
+    once = parsed.dropDuplicates(["msg_id"])
+    silver = once.select(
+        F.col("vendorID").alias("vendor_Id"),
+        F.col("passengerCount").alias("passenger_Count"),
+        F.col("tripDistance").alias("trip_Distance"),
+        F.col("totalAmount").alias("total_Amount_Incl_Tax_Tip_Tolls"),
+        F.lit(None).cast("timestamp").alias("ingestion_Date"),
+    )
+    return vendor_totals(silver).drop("ingestion_Date")
+
+
 # -- landed bronze records --------------------------------------------------------
 
 

@@ -3,7 +3,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from strata.functions.measures import int32_sum
-from strata.functions.times import epoch_ms_to_timestamp, utc_date_from_ms
+from strata.functions.times import epoch_ms_to_timestamp, utc_date_from_ms, utc_hour_from_ms
 
 import pytest
 
@@ -49,3 +49,13 @@ def test_passenger_total_fails_on_overflow(spark):
         df.groupBy("k").agg(int32_sum("v")).collect()
     ok = df.where("k = 'b'").groupBy("k").agg(int32_sum("v").alias("t")).first()
     assert ok["t"] is None
+
+
+def test_utc_hour(spark):
+    df = spark.createDataFrame([(1700000000999,), (-1500,), (None,), (1772327254414000,)], "ms bigint")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        got = [r[0] for r in df.select(utc_hour_from_ms("ms")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == [22, 23, None, None]

@@ -236,3 +236,18 @@ def test_zone_pagerank(spark, tables_dir, messages):
     assert set(got) == set(nodes)
     assert abs(sum(got.values()) - 1.0) < 1e-8
     assert max(abs(got[v] - r[idx[v]]) for v in nodes) < 1e-9
+
+
+def test_deduped_vendor_totals(spark, tables_dir, messages):
+    once = {}
+    for m in messages:
+        once.setdefault(m["msg_id"], m)
+    pax = defaultdict(list)
+    for m in once.values():
+        pax[m["vendorID"]].append(m["passengerCount"])
+    got = {r["vendor_Id"]: r["Total_passengers"] for r in reports.deduped_vendor_totals(spark, tables_dir).collect()}
+    expected = {}
+    for v, ps in pax.items():
+        known = [p for p in ps if p is not None]
+        expected[v] = sum(known) if known else None
+    assert got == expected
