@@ -398,7 +398,7 @@ def gold_daily_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB): gold totals over the landed bronze records, the
+# Independent SQL (DuckDB): gold totals over the landed bronze records, the
 # result of gold_vendor_totals once drained, ingestion time left out.
 GOLD_VENDOR_TOTALS_SQL = """
 SELECT vendorID AS vendor_Id, round(sum(totalAmount), 2) AS Total_amount_per_vendor,

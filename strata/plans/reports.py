@@ -247,7 +247,7 @@ def vendor_totals_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# -- reference SQL (DuckDB) ---------------------------------------------------------
+# -- independent SQL statements (DuckDB) -----------------------------------------------------
 # Independent statements of what some reports return, written for DuckDB over
 # the tables registered as views under their own names. Tests compare each
 # report with its statement.

@@ -10,6 +10,8 @@ from strata.sources.tables import read_messages
 from strata.streaming.jobs import LayerPipeline, start_bronze
 from strata.streaming.tables import BRONZE, GOLD, SILVER, CheckpointMismatch, LayerStore
 
+# Two batches of trip messages made up for these tests: ordinary trips, a
+# refund, a broken body, a numeric vendor, a missing vendor and a quoted count.
 BATCH_1 = [
     b'{"vendorID":"1","tpepPickupDateTime":1704067200000,"tpepDropoffDateTime":1704067800999,"passengerCount":1,"tripDistance":1.5,"fareAmount":10.0,"totalAmount":12.3}',
     b'{"vendorID":"1","tpepPickupDateTime":1704070800500,"tpepDropoffDateTime":1704071700000,"passengerCount":2,"tripDistance":3.25,"fareAmount":17.0,"totalAmount":20.55}',

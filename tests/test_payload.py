@@ -4,7 +4,7 @@ import pytest
 from strata.functions.payload import BRONZE_COLUMNS, PAYLOAD_FIELD_NAMES
 from strata.operators.layers import bronze_rows, full_payload_rows
 from strata.sources.tables import read_messages
-from tests import payload_reference
+from tests import brute_force_payload
 
 
 def same(a, b):
@@ -20,11 +20,11 @@ def bodies_df(spark, bodies):
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
-def test_parse_matches_reference_on_every_message(spark, data_dir, folder):
+def test_parse_matches_brute_force_on_every_message(spark, data_dir, folder):
     parsed = full_payload_rows(read_messages(spark, f"{data_dir}/{folder}"), keep=("msg_id", "body")).collect()
     bad = []
     for row in parsed:
-        expected = payload_reference.parse(row["body"])
+        expected = brute_force_payload.parse(row["body"])
         if not all(same(row[f], expected[f]) for f in PAYLOAD_FIELD_NAMES):
             bad.append(row["msg_id"])
     assert len(parsed) > 0
@@ -32,6 +32,8 @@ def test_parse_matches_reference_on_every_message(spark, data_dir, folder):
 
 
 def test_golden_messages(spark):
+    # Trip messages made up for this test, including deliberately broken
+    # bodies and invalid UTF-8 bytes.
     lines = [
         b'{"vendorID":"1","tpepPickupDateTime":1704067200000,"tpepDropoffDateTime":1704067800999,"passengerCount":1,"tripDistance":1.5,"fareAmount":10.0,"totalAmount":12.3}',
         b'{"vendorID":1,"tpepPickupDateTime":1704078000000,"passengerCount":4,"tripDistance":2.0,"fareAmount":8.0,"totalAmount":10.0}',
@@ -57,7 +59,7 @@ def test_golden_messages(spark):
     assert math.isnan(rows[11]["tripDistance"]) and rows[11]["totalAmount"] == 7.0
     assert rows[12]["improvementSurcharge"] == "0.3" and rows[12]["paymentType"] == "�1"
     for r, body in zip(rows, lines):
-        expected = payload_reference.parse(body)
+        expected = brute_force_payload.parse(body)
         assert all(same(r[f], expected[f]) for f in PAYLOAD_FIELD_NAMES), body
 
 
@@ -77,6 +79,7 @@ def test_body_is_parsed_once(spark, data_dir):
 def test_decode_body(spark):
     from strata.operators.broker import decoded_bodies
 
+    # Made-up bodies; the third holds a deliberately invalid byte.
     df = bodies_df(spark, [None, b"", b"a\xffb", b"  x  ", "é".encode()])
     got = [r["body_text"] for r in decoded_bodies(df).orderBy("msg_id").collect()]
     assert got == [None, "", "a�b", "  x  ", "é"]

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from strata.plans import analytics, reports, windows
-from tests import payload_reference
+from tests import brute_force_payload
 
 FOLDER = "odd"
 
@@ -18,7 +18,7 @@ FOLDER = "odd"
 def messages(data_dir):
     table = pq.read_table(f"{data_dir}/{FOLDER}/trip_messages.parquet").to_pylist()
     for m in table:
-        m.update(payload_reference.parse(m["body"]))
+        m.update(brute_force_payload.parse(m["body"]))
     return table
 
 
@@ -90,7 +90,7 @@ def test_clean_vendor_totals(spark, tables_dir, messages):
     expected = defaultdict(lambda: [0, []])
     for m in messages:
         vendor = m["vendorID"]
-        text = payload_reference.decode(m["body"])
+        text = brute_force_payload.decode(m["body"])
         obj = None
         if text is not None:
             try:
@@ -115,10 +115,10 @@ def test_clean_vendor_totals(spark, tables_dir, messages):
 
 
 def test_schema_drift(spark, tables_dir, messages):
-    known = set(payload_reference.parse(None))
+    known = set(brute_force_payload.parse(None))
     counts = Counter()
     for m in messages:
-        text = payload_reference.decode(m["body"])
+        text = brute_force_payload.decode(m["body"])
         if text is None:
             continue
         try:
@@ -134,7 +134,7 @@ def test_schema_drift(spark, tables_dir, messages):
 
 def test_validation_and_null_profile(spark, tables_dir, messages):
     rules = {r["rule"]: r["failing_rows"] for r in reports.trip_validation_summary(spark, tables_dir).collect()}
-    fields = list(payload_reference.parse(None))
+    fields = list(brute_force_payload.parse(None))
     assert rules["unparsed"] == sum(all(m[f] is None for f in fields) for m in messages)
     assert rules["no_vendor"] == sum(m["vendorID"] is None for m in messages)
     assert rules["negative_total"] == sum(m["totalAmount"] is not None and m["totalAmount"] < 0 for m in messages)
