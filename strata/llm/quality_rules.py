@@ -32,18 +32,21 @@ def _repeated_words(tokens: Column) -> Column:
     # The low bits of a window's hash make room for its position, so that one
     # sort of plain numbers brings equal windows together.
     position_bits = (F.pow(F.lit(2.0), F.ceil(F.log2(n + 1))) - 1).cast("long")
-    found = bind(position_bits, lambda low: bind(_located_windows(tokens, n, low), lambda w: _covered(tokens, w, low)))
-    return F.when(n < 2, F.lit(0).cast("long")).otherwise(found)
+    none = F.lit(0).cast("long")
 
+    def count(hashes: Column) -> Column:
+        located = bind(position_bits, lambda low: bind(_located(hashes, low), lambda w: _covered(tokens, w, low)))
+        return F.when(F.size(F.array_distinct(hashes)) == n, none).otherwise(located)
 
-def _located_windows(tokens: Column, n: Column, low: Column) -> Column:
-    high = F.lit(2**63 - 1).bitwiseXOR(low)
-    return F.sort_array(
-        F.transform(
-            F.sequence(F.lit(0), n - 1),
-            lambda k: F.xxhash64(F.get(tokens, k), F.get(tokens, k + 1), F.get(tokens, k + 2)).bitwiseAND(high) + k,
-        )
+    hashes = F.transform(
+        F.sequence(F.lit(0), n - 1), lambda k: F.xxhash64(F.get(tokens, k), F.get(tokens, k + 1), F.get(tokens, k + 2))
     )
+    return F.when(n < 2, none).otherwise(bind(hashes, count))
+
+
+def _located(hashes: Column, low: Column) -> Column:
+    high = F.lit(2**63 - 1).bitwiseXOR(low)
+    return F.sort_array(F.transform(hashes, lambda h, k: h.bitwiseAND(high) + k))
 
 
 def _covered(tokens: Column, windows: Column, low: Column) -> Column:
@@ -98,7 +101,6 @@ def text_features(text: Column) -> Column:
             "n_repeat_words": x["words"]["repeated"],
             "n_capitals": count("[^A-Z]+"),
             "n_exclaims": count("[^!?]+"),
-            "n_digits": count("[^0-9]+"),
         }
         return F.struct(*(value.cast("long").alias(name) for name, value in counts.items()))
 
@@ -132,7 +134,6 @@ def _votes(f: Column) -> Column:
         vote(f["n_exclaims"] / per_word, 0.02, 0.1),
         vote(f["n_repeat_words"] / per_word, 0.1, 0.3),
         vote(f["n_dup_lines"] / F.greatest(f["n_lines"], F.lit(1)), 0.1, 0.3),
-        vote(f["n_digits"] / per_char, 0.05, 0.2),
         F.when((mean_word < 2.5) | (mean_word > 12), -1).when((mean_word > 3.5) & (mean_word < 9), 1).otherwise(0),
         F.when(f["n_words"] < MIN_WORDS, -1).when(f["n_words"] >= 2 * MIN_WORDS, 1).otherwise(0),
     )
@@ -212,8 +213,16 @@ def fit_vote_model(votes: DataFrame, belief: float = 0.05, tolerance: float = 1e
 
 
 def keep_good(documents: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """The documents that pass the base checks and are good at ``threshold``."""
-    features = text_features(F.col("text"))
-    model = fit_vote_model(documents.select(rule_votes(features).alias("votes")))
-    verdict = bind(features, lambda f: ~base_failed(f) & (model.posterior(rule_votes(f)) >= threshold))
-    return documents.where(verdict)
+    """The documents that pass the base checks and are good at ``threshold``.
+
+    The texts are read once: the documents are written to the shared folder
+    with their votes, and the verdict is taken there.
+    """
+    spark = documents.sparkSession
+    folder = new_work_dir(spark, "voted")
+    judged = bind(text_features(F.col("text")), lambda f: F.struct(base_failed(f).alias("failed"), rule_votes(f).alias("votes")))
+    documents.select(F.struct(*documents.columns).alias("document"), judged.alias("judged")).write.parquet(folder)
+    voted = spark.read.parquet(folder)
+    model = fit_vote_model(voted.select(F.col("judged.votes").alias("votes")))
+    good = ~F.col("judged.failed") & (model.posterior(F.col("judged.votes")) >= threshold)
+    return voted.where(good).select("document.*")

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, decontamination, pii, quality_rules, simhash
+from strata.llm import bpe, decontamination, pii, quality_model, quality_rules, repeats, simhash, warc
 from strata.session import new_work_dir
 from strata.sources.tables import read_table
 
@@ -65,3 +65,30 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def leaked_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each benchmark question that a document holds, with changed numbers or names too."""
     return decontamination.leaked_items(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def learned_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quality score per document, learned from two thirds of the labels."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    labels = read_table(spark, tables_dir, "labels").where(~held_out & F.col("quality").isNotNull())
+    # Only the sample's ids are joined with the texts, and they are few enough to send.
+    chosen = labels.select("doc_id", F.col("quality").alias("label")).orderBy(F.xxhash64("doc_id")).limit(quality_model.SAMPLE)
+    weights = quality_model.fit(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
+    scored = quality_model.score(docs, weights)
+    return scored.select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page written to WARC archives and read back."""
+    folder = f"{new_work_dir(spark, 'archives')}/warc"
+    warc.write_archives(read_table(spark, tables_dir, "pages"), folder)
+    return warc.read_pages(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the passages of earlier ones."""
+    kept = repeats.remove_repeats(read_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
