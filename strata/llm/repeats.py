@@ -20,7 +20,7 @@ strings mostly share theirs: a text falls into runs of about 16 strings.
 A key with more than ``GROUP`` runs is settled string by string instead, by a
 count that combines before it shuffles, so no task holds a large group.
 Rows with a null doc_id keep their text and remove nothing. Null texts count as
-empty.
+empty. Rows with one doc_id are taken as repeats of one document.
 """
 
 from __future__ import annotations
@@ -37,6 +37,8 @@ from strata.session import new_work_dir
 
 LENGTH, GRAM = 50, 20
 GROUP = 5000
+# Up to so many ids of copies are sent to all tasks; more are joined by shuffle.
+BROADCAST_ROWS = 1_000_000
 LONGEST_RUN = LENGTH
 BASE, MIX = 0x9E3779B97F4A7C15, np.uint64(0xBF58476D1CE4E5B9)
 
@@ -150,7 +152,7 @@ def _pieces(texts: DataFrame, wanted: DataFrame) -> DataFrame:
 def repeated_strings(texts: DataFrame) -> DataFrame:
     """(doc_id, start, n): runs of n strings that start in a smaller doc_id too.
 
-    ``texts`` has distinct, non-null doc_ids and texts.
+    ``texts`` has no null doc_id or text, and one text for each doc_id.
     """
     spark = texts.sparkSession
     folder = new_work_dir(spark, "repeats")
@@ -194,13 +196,15 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     docs = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     digest = docs.select("doc_id", F.md5("text").alias("digest"), (F.octet_length("text") >= LENGTH).alias("long"))
     firsts = digest.where("doc_id is not null and long").groupBy("digest").agg(F.min("doc_id").alias("first"))
-    digest.join(firsts, "digest").select("doc_id", "first").distinct().write.parquet(folder)
-    known = spark.read.parquet(folder)
-    originals = docs.join(known.where("doc_id = first").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    later = digest.join(firsts, "digest").where("doc_id > first").select("doc_id", F.lit(True).alias("copy")).distinct()
+    later.write.parquet(folder)
+    copies = spark.read.parquet(folder)
+    if copies.count() <= BROADCAST_ROWS:
+        copies = F.broadcast(copies)
+    originals = docs.where("doc_id is not null").join(copies, "doc_id", "left_anti")
     strings = repeated_strings(originals)
     spans = strings.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("spans"))
-    copies = known.where("doc_id > first").select("doc_id", F.lit(True).alias("copy"))
-    marked = docs.join(spans, "doc_id", "left").join(copies, "doc_id", "left")
+    marked = docs.join(copies, "doc_id", "left").join(spans, "doc_id", "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, "text"):

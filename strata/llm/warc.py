@@ -130,10 +130,11 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
                     kind = None if f["WARC-Type"] == "continuation" else f["WARC-Type"]
                     digest = f.get("WARC-Payload-Digest", "").removeprefix("sha1:") or None
                     out.append((f["WARC-Record-ID"], kind, f.get("WARC-Refers-To"), digest, numbers[0], origin, number, numbers[1], block))
+                if not out:
+                    continue
                 kinds = [pa.string()] * 4 + [pa.int64(), pa.string(), pa.int32(), pa.int64(), pa.binary()]
                 arrays = [pa.array(c, k) for c, k in zip(zip(*out, strict=True), kinds, strict=True)]
-                if out:
-                    yield pa.RecordBatch.from_arrays(arrays, names=[c.split()[0] for c in RECORD.split(", ")])
+                yield pa.RecordBatch.from_arrays(arrays, names=[c.split()[0] for c in RECORD.split(", ")])
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder)
     return files.select("content").mapInArrow(parse, RECORD)
