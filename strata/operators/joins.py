@@ -35,4 +35,4 @@ def zone_id(text: Column) -> Column:
     Plain digits only (leading zeros allowed); anything else, or a number too
     large for an int, gives null and so matches no zone.
     """
-    return F.when(text.rlike("^[0-9]+$"), text.try_cast("int"))
+    return F.when(text.rlike(r"\A[0-9]+\z"), text.try_cast("int"))

@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.times import utc_date_from_ms, utc_hour_from_ms
+from strata.operators.joins import lookup_join
+
+# So many trips at the overall mean are added to each zone's own.
+ZONE_WEIGHT = 20
 
 
 def _finite(*cols: str):
@@ -141,7 +145,7 @@ def trip_duration_model(trips: DataFrame) -> DataFrame:
     against always predicting the training mean. One row of metrics."""
     from pyspark.ml import Pipeline
     from pyspark.ml.evaluation import RegressionEvaluator
-    from pyspark.ml.feature import StringIndexer, VectorAssembler
+    from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import GBTRegressor
 
     minutes = (F.col("tpepDropoffDateTime") - F.col("tpepPickupDateTime")) / 60000.0
@@ -152,19 +156,26 @@ def trip_duration_model(trips: DataFrame) -> DataFrame:
         utc_hour_from_ms(F.col("tpepPickupDateTime")).cast("double").alias("hour"),
         F.coalesce(F.col("puLocationId"), F.lit("?")).alias("pu"),
         F.coalesce(F.col("doLocationId"), F.lit("?")).alias("do"),
-    ).where(_finite("label", "distance", "hour") & (F.col("label") > 0) & (F.col("label") < 24 * 60) & (F.col("distance") >= 0))
+    ).where(_finite("label", "distance", "hour") & (F.col("label") > 0) & (F.col("distance") >= 0))
     train, test = _split(rows)
+    mean = train.select(F.avg("label")).scalar()
+    # A zone enters as its mean trip time, drawn towards the overall mean where it has few trips.
+    for zone in ("pu", "do"):
+        level = train.groupBy(zone).agg(
+            ((F.sum("label") + ZONE_WEIGHT * mean) / (F.count("label") + ZONE_WEIGHT)).alias(f"{zone}_mean")
+        )
+        train, test = (
+            lookup_join(part, level, zone).withColumn(f"{zone}_mean", F.coalesce(f"{zone}_mean", F.lit(mean))) for part in (train, test)
+        )
     pipeline = Pipeline(
         stages=[
-            StringIndexer(inputCols=["pu", "do"], outputCols=["pu_i", "do_i"], handleInvalid="keep"),
-            VectorAssembler(inputCols=["distance", "hour", "pu_i", "do_i"], outputCol="features"),
-            GBTRegressor(maxIter=30, maxDepth=5, maxBins=300, seed=7),
+            VectorAssembler(inputCols=["distance", "hour", "pu_mean", "do_mean"], outputCol="features"),
+            GBTRegressor(maxIter=20, maxDepth=4, seed=7),
         ]
     )
     model = pipeline.fit(train)
     scored = model.transform(test)
     rmse = RegressionEvaluator(metricName="rmse").evaluate(scored)
-    mean = train.select(F.avg("label")).scalar()
     baseline = scored.select(F.sqrt(F.avg((F.col("label") - mean) ** 2)).alias("baseline_rmse"))
     return baseline.select(
         F.lit(train.count()).alias("train_rows"),
@@ -175,7 +186,7 @@ def trip_duration_model(trips: DataFrame) -> DataFrame:
     )
 
 
-def hourly_demand_forecast(trips: DataFrame, history_days: int = 28) -> DataFrame:
+def hourly_demand_forecast(trips: DataFrame) -> DataFrame:
     """Next-day hourly trip counts per pickup zone.
 
     For each zone and hour of day, the forecast blends the mean of that hour
@@ -190,11 +201,10 @@ def hourly_demand_forecast(trips: DataFrame, history_days: int = 28) -> DataFram
         "puLocationId",
     ).where(F.col("d").isNotNull() & F.col("puLocationId").isNotNull())
     last = dated.select(F.max("d")).scalar()
-    recent = dated.where(F.col("d") > F.date_sub(last, history_days))
-    counts = recent.groupBy("puLocationId", "hour", "d").agg(F.count(F.lit(1)).alias("n"))
-    days = recent.select(F.count_distinct("d")).scalar()
+    counts = dated.groupBy("puLocationId", "hour", "d").agg(F.count(F.lit(1)).alias("n"))
+    days = dated.select(F.count_distinct("d")).scalar()
     target = F.date_add(last, 1)
-    same_days = recent.where(F.dayofweek("d") == F.dayofweek(target)).select(F.count_distinct("d")).scalar()
+    same_days = dated.where(F.dayofweek("d") == F.dayofweek(target)).select(F.count_distinct("d")).scalar()
     per = counts.groupBy("puLocationId", "hour").agg(
         F.sum("n").alias("total"),
         F.sum(F.when(F.dayofweek("d") == F.dayofweek(target), F.col("n")).otherwise(0)).alias("same_total"),

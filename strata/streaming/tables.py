@@ -147,7 +147,9 @@ class LayerStore:
         return bool(committed_batches) or any(n.startswith("part-") for n in fs.list_names(self.spark, folder))
 
     def checkpoint_started(self, job: str) -> bool:
-        return any(n.isdigit() for n in fs.list_names(self.spark, f"{self.checkpoint_path(job)}/commits"))
+        """A planned batch is enough: a first batch that reached the table but was
+        not committed is finished by the restart."""
+        return any(n.isdigit() for n in fs.list_names(self.spark, f"{self.checkpoint_path(job)}/offsets"))
 
     def guard_append(self, key: str, job: str) -> None:
         """Refuse to start an append job whose table has rows but whose

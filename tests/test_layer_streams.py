@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.layers import bronze_rows, silver_rows, vendor_totals
 from strata.session import new_work_dir
+from strata.sources import fs
 from strata.sources.messages import MESSAGE_SCHEMA, message_stream
 from strata.sources.tables import read_messages
 from strata.streaming.jobs import LayerPipeline, start_bronze
@@ -149,3 +150,16 @@ def test_ingestion_stamp_is_batch_constant(spark):
         )
     )
     assert stamped.select(F.count_distinct("ingestion_Date")).first()[0] == 1
+
+
+def test_restart_after_a_crash_before_the_first_commit(spark, setup):
+    store, landing, source = setup
+    land(spark, landing, "b1", BATCH_1)
+    store.create()
+    start_bronze(store, source, available_now=True).awaitTermination()
+    rows = store.scan(BRONZE.key).count()
+    job = next(n for n in fs.list_names(spark, store.checkpoint_path("").rstrip("/")) if "bronze" in n.lower())
+    # The batch reached the table, but the query ended before it could say so.
+    assert fs.delete(spark, f"{store.checkpoint_path(job)}/commits", recursive=True)
+    start_bronze(LayerStore(spark, store.root), source, available_now=True).awaitTermination()
+    assert store.scan(BRONZE.key).count() == rows
