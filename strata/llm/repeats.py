@@ -29,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.llm.batches import text_batches
@@ -37,7 +37,7 @@ from strata.session import new_work_dir
 
 LENGTH, GRAM = 50, 20
 GROUP = 5000
-# Up to so many ids of copies are sent to all tasks; more are joined by shuffle.
+# Up to so many ids of copies, or places in texts, are sent to all tasks; more are joined by shuffle.
 BROADCAST_ROWS = 1_000_000
 LONGEST_RUN = LENGTH
 BASE, MIX = 0x9E3779B97F4A7C15, np.uint64(0xBF58476D1CE4E5B9)
@@ -133,11 +133,23 @@ def _earlier(pieces: list[tuple[int, int, bytes]]) -> list[tuple[int, int]]:
     return list(zip(docs[later].tolist(), starts[later].tolist(), strict=True))
 
 
+def _by_document(spark: SparkSession, found: DataFrame, folder: str) -> DataFrame:
+    """``found`` (doc_id, and what belongs to it) as one list per doc_id.
+
+    The lists are sent to all tasks if they hold at most ``BROADCAST_ROWS``
+    entries, which spares a shuffle of the texts that they are joined with.
+    """
+    entry = F.struct(*(c for c in found.columns if c != "doc_id"))
+    found.groupBy("doc_id").agg(F.collect_list(entry).alias("found")).write.parquet(folder)
+    lists = spark.read.parquet(folder)
+    entries = lists.agg(F.sum(F.size("found"))).first()[0] or 0
+    return F.broadcast(lists) if entries <= BROADCAST_ROWS else lists
+
+
 def _pieces(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The bytes of the runs in ``wanted``: doc_id, start, key, piece."""
-    lists = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n", "key", "large")).alias("runs"))
+    """The bytes of the runs in ``wanted`` (lists per doc_id): doc_id, start, key, large, piece."""
     cut = F.transform(
-        "runs",
+        "found",
         lambda r: F.struct(
             r["start"].alias("start"),
             r["key"].alias("key"),
@@ -145,10 +157,26 @@ def _pieces(texts: DataFrame, wanted: DataFrame) -> DataFrame:
             F.substring(F.col("bytes"), r["start"] + 1, r["n"] + (LENGTH - 1)).alias("piece"),
         ),
     )
-    joined = texts.select("doc_id", F.col("text").cast("binary").alias("bytes")).join(lists, "doc_id")
+    joined = texts.select("doc_id", F.col("text").cast("binary").alias("bytes")).join(wanted, "doc_id")
     return joined.select("doc_id", F.explode(cut).alias("r")).select("doc_id", "r.*")
 
 
+def _shared_runs(runs: DataFrame) -> DataFrame:
+    """The runs that may repeat: doc_id, start, n, key, ``whole`` (an earlier
+    document has the same run) and ``large`` (the key has too many kinds of run).
+
+    All windows are by key, so the runs are shuffled and sorted once.
+    """
+    by_key, by_content = Window.partitionBy("key"), Window.partitionBy("key", "content")
+    return (
+        runs.withColumn("kind", F.dense_rank().over(by_key.orderBy("content")))
+        .withColumn("first", F.min("doc_id").over(by_content))
+        .withColumn("kinds", F.max("kind").over(by_key))
+        .where("doc_id > first or kinds > 1")
+        .select("doc_id", "start", "n", "key", (F.col("doc_id") > F.col("first")).alias("whole"), (F.col("kinds") > GROUP).alias("large"))
+    )
+
+
 def repeated_strings(texts: DataFrame) -> DataFrame:
     """(doc_id, start, n): runs of n strings that start in a smaller doc_id too.
 
@@ -156,15 +184,11 @@ def repeated_strings(texts: DataFrame) -> DataFrame:
     """
     spark = texts.sparkSession
     folder = new_work_dir(spark, "repeats")
-    runs = find_runs(texts).repartition("key", "content")
-    counted = runs.groupBy("key", "content").agg(F.min("doc_id").alias("first"), F.count("*").alias("times"))
-    keys = counted.groupBy("key").agg(F.count("*").alias("kinds"), F.sum("times").alias("times")).where("times > 1")
-    known = counted.withColumnRenamed("times", "own").join(keys, "key").select("key", "content", "first", "kinds")
-    runs.join(known, ["key", "content"]).where("doc_id > first or kinds > 1").select(
-        "doc_id", "start", "n", "key", (F.col("doc_id") > F.col("first")).alias("whole"), (F.col("kinds") > GROUP).alias("large")
-    ).write.parquet(f"{folder}/runs")
+    _shared_runs(find_runs(texts)).write.parquet(f"{folder}/runs")
     found = spark.read.parquet(f"{folder}/runs")
-    _pieces(texts, found.where("not whole")).write.parquet(f"{folder}/pieces")
+    wanted = _by_document(spark, found.where("not whole").select("doc_id", "start", "n", "key", "large"), f"{folder}/wanted")
+    pieces = _pieces(texts, wanted)
+    pieces.write.parquet(f"{folder}/pieces")
     pieces = spark.read.parquet(f"{folder}/pieces")
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,8 +226,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     if copies.count() <= BROADCAST_ROWS:
         copies = F.broadcast(copies)
     originals = docs.where("doc_id is not null").join(copies, "doc_id", "left_anti")
-    strings = repeated_strings(originals)
-    spans = strings.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("spans"))
+    spans = _by_document(spark, repeated_strings(originals), new_work_dir(spark, "spans")).withColumnRenamed("found", "spans")
     marked = docs.join(copies, "doc_id", "left").join(spans, "doc_id", "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
