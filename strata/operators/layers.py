@@ -71,11 +71,11 @@ def parse_messages(
     """One row per message: the ``keep`` message columns, then the named
     payload fields parsed from the body.
 
-    The body is parsed once into a struct column and then flattened; Spark
-    does not collapse the two projections because that would repeat the
-    parse per field.
+    The body is parsed once into a struct column and then flattened. The parse
+    stands in a one-element ``explode``: Spark would copy a plain column into
+    every later filter, and parse again for each field that the filter reads.
     """
-    parsed = messages.select(*keep, parse_payload(decode_body(body), schema).alias(_PARSED))
+    parsed = messages.select(*keep, F.explode(F.array(parse_payload(decode_body(body), schema))).alias(_PARSED))
     return parsed.select(*keep, *[F.col(_PARSED).getField(f).alias(f) for f in fields])
 
 

@@ -35,7 +35,7 @@ from strata.sources import fs
 from strata.sources.tables import read_messages, read_taxi_zones, read_trip_records
 from strata.streaming.jobs import LayerPipeline, start_append, start_bronze, start_gold, start_silver
 from strata.streaming.snapshots import SnapshotTable
-from strata.streaming.tables import BRONZE, GOLD, SILVER, Layer, LayerStore
+from strata.streaming.tables import BRONZE, GOLD, LAYERS, SILVER, Layer, LayerStore, private_layers
 
 
 def messages_source(tables_dir: str):
@@ -43,14 +43,15 @@ def messages_source(tables_dir: str):
     return lambda spark: message_stream(spark, tables_dir, "trip_messages.parquet")
 
 
-def records_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def records_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed bronze records (``trip_records``) as a stream."""
-    return spark.readStream.schema(BRONZE_SCHEMA).option("pathGlobFilter", "trip_records.parquet").parquet(tables_dir)
+    return message_stream(spark, tables_dir, "trip_records.parquet", max_files_per_trigger, BRONZE_SCHEMA)
 
 
-def new_store(spark: SparkSession, name: str, layers=None) -> LayerStore:
+def new_store(spark: SparkSession, name: str, layers: tuple[Layer, ...] = LAYERS) -> LayerStore:
+    """A new store with catalog names of its own."""
     root = new_work_dir(spark, name)
-    return (LayerStore(spark, root) if layers is None else LayerStore(spark, root, layers)).create()
+    return LayerStore(spark, root, private_layers(layers, root.rsplit("-", 1)[-1])).create()
 
 
 # -- the three layers ------------------------------------------------------------
@@ -94,21 +95,21 @@ def layers_batch_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_bronze_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``SELECT * FROM streaming_bronze.Taxi`` after bronze has drained."""
+    """The bronze table, selected by its catalog name after bronze has drained."""
     store = new_store(spark, "read-bronze")
     start_bronze(store, messages_source(tables_dir), available_now=True).awaitTermination()
     return store.scan_table(BRONZE.key)
 
 
 def read_silver_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``SELECT * FROM streaming_silver.Taxi`` after silver has drained."""
+    """The silver table, selected by its catalog name after silver has drained."""
     store = new_store(spark, "read-silver")
     start_silver(store, available_now=True, bronze=records_stream(spark, tables_dir)).awaitTermination()
     return store.scan_table(SILVER.key)
 
 
 def read_gold_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``SELECT * FROM streaming_gold.Taxi`` after gold has drained."""
+    """The gold table, selected by its catalog name after gold has drained."""
     store = new_store(spark, "read-gold")
     start_gold(store, available_now=True, silver=silver_rows(records_stream(spark, tables_dir))).awaitTermination()
     return store.scan_table(GOLD.key)
@@ -322,10 +323,9 @@ def stamp_ingestion_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     started = int(time.time() * 1_000_000)
     (
-        silver_rows(records_stream(spark, tables_dir))
+        silver_rows(records_stream(spark, tables_dir, max_files_per_trigger=1))
         .writeStream.foreachBatch(land)
         .option("checkpointLocation", f"{root}/_checkpoints/silver")
-        .option("maxFilesPerTrigger", "1")
         .trigger(availableNow=True)
         .start()
         .awaitTermination()
@@ -365,7 +365,8 @@ def gold_daily_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     Per (day, vendor) partial sums are computed once; each vendor's running
     sums over its days then give every snapshot. A vendor appears from the
     first day it sent a message through the last day of the data. Work and
-    output grow with days x vendors, never with days x messages.
+    output grow with days x vendors, never with days x messages. The snapshots
+    are stored in one folder per day.
     """
     msgs = read_messages(spark, tables_dir)
     dated = msgs.select(utc_date(F.col("enqueued_at")).alias("snapshot_date"), "body")
@@ -389,13 +390,16 @@ def gold_daily_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("s_vendor").alias("vendor_Id"), F.col("s_date").alias("snapshot_date"), "amount", "distance", "passengers"
     )
     upto = Window.partitionBy("vendor_Id").orderBy("snapshot_date").rowsBetween(Window.unboundedPreceding, 0)
-    return filled.select(
+    snapshots = filled.select(
         "snapshot_date",
         "vendor_Id",
         round2(F.sum("amount").over(upto)).alias("Total_amount_per_vendor"),
         round2(F.sum("distance").over(upto)).alias("Total_trip_distance"),
         checked_int32(F.sum("passengers").over(upto), "passenger total").alias("Total_passengers"),
     )
+    folder = f"{new_work_dir(spark, 'gold-daily')}/snapshots"
+    snapshots.repartition("snapshot_date").write.partitionBy("snapshot_date").parquet(folder)
+    return spark.read.schema(snapshots.schema).parquet(folder).select(*snapshots.columns)
 
 
 # Independent SQL (DuckDB): gold totals over the landed bronze records, the

@@ -20,10 +20,10 @@ from strata.functions.measures import round2
 from strata.functions.times import epoch_ms_to_timestamp
 from strata.operators import broker
 from strata.operators.layers import parse_messages
-from strata.plans.layers import messages_source
+from strata.plans.layers import messages_source, new_store
 from strata.session import new_work_dir
 from strata.streaming.snapshots import SnapshotTable, replace_by_key
-from strata.streaming.tables import Layer, LayerStore
+from strata.streaming.tables import Layer
 from strata.streaming.jobs import start_append
 
 
@@ -84,7 +84,7 @@ def watermarked_hourly_totals(spark: SparkSession, tables_dir: str) -> DataFrame
     """Hourly per-vendor totals by pickup time, each window closed two hours
     after the latest pickup seen and appended once; trips arriving after
     their window closed are dropped. State holds only open windows."""
-    store = LayerStore(spark, new_work_dir(spark, "hourly-watermarked"), (WATERMARKED,)).create()
+    store = new_store(spark, "hourly-watermarked", (WATERMARKED,))
     trips = _trips(spark, tables_dir, ("vendorID", "tpepPickupDateTime", "totalAmount")).select(
         "vendorID", epoch_ms_to_timestamp(F.col("tpepPickupDateTime")).alias("pickup_ts"), "totalAmount"
     )
@@ -120,15 +120,19 @@ def sliding_zone_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_vendors_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct vendors per aligned UTC enqueue hour (HyperLogLog++,
-    about 1% standard error; exact for small counts)."""
+    """Distinct vendors per aligned UTC enqueue hour.
+
+    The stream keeps one row per (hour, vendor), which is bounded by hours and
+    fleets, so the counts taken from it are exact.
+    """
     trips = _trips(spark, tables_dir, ("vendorID",), keep=("enqueued_at",))
     updates = (
-        trips.groupBy(F.window("enqueued_at", "1 hour").alias("w"))
-        .agg(F.approx_count_distinct("vendorID", 0.01).cast("double").alias("vendors_estimate"))
-        .select(F.col("w.start").alias("hour_start"), "vendors_estimate")
+        trips.groupBy(F.window("enqueued_at", "1 hour").alias("w"), "vendorID")
+        .agg(F.count(F.lit(1)).alias("trips"))
+        .select(F.col("w.start").alias("hour_start"), "vendorID", "trips")
     )
-    return upsert_stream(spark, "distinct-vendors", updates, ("hour_start",))
+    seen = upsert_stream(spark, "distinct-vendors", updates, ("hour_start", "vendorID"))
+    return seen.groupBy("hour_start").agg(F.count("vendorID").cast("double").alias("vendors_estimate"))
 
 
 def vendor_activity_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:

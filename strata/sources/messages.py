@@ -9,7 +9,7 @@ message columns of :data:`strata.sources.tables.MESSAGE_COLUMNS`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,10 +46,16 @@ def message_stream(
     return reader.load(folder)
 
 
+def broker_message_id(partition: Column, offset: Column) -> Column:
+    """One number per delivered message: the partition above 48 bits of offset."""
+    return F.shiftleft(partition.cast("long"), 48) + offset
+
+
 def broker_stream(spark: SparkSession, fmt: str, options: dict[str, str]) -> DataFrame:
     """Stream from a broker connector and rename its columns to message columns.
 
-    For ``kafka``: ``offset`` becomes msg_id, ``partition`` hub_partition,
+    For ``kafka``: ``partition`` and ``offset`` together become msg_id, since
+    offsets repeat across partitions; ``partition`` becomes hub_partition,
     ``timestamp`` enqueued_at, ``key`` partition_key, ``value`` body, and the
     ``content-type`` header content_type. Needs the connector jar on the
     classpath; without it Spark raises when the stream starts.
@@ -59,7 +65,7 @@ def broker_stream(spark: SparkSession, fmt: str, options: dict[str, str]) -> Dat
         return raw
     content_type = F.filter(F.col("headers"), lambda h: F.lower(h["key"]) == "content-type")
     return raw.select(
-        F.col("offset").alias("msg_id"),
+        broker_message_id(F.col("partition"), F.col("offset")).alias("msg_id"),
         F.col("partition").alias("hub_partition"),
         F.col("timestamp").alias("enqueued_at"),
         F.col("key").cast("string").alias("partition_key"),

@@ -11,7 +11,7 @@ jobs' checkpoints.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -36,6 +36,12 @@ GOLD = Layer("gold", "streaming_gold.Taxi", GOLD_SCHEMA, False)
 LAYERS = (BRONZE, SILVER, GOLD)
 
 
+def private_layers(layers: tuple[Layer, ...], suffix: str) -> tuple[Layer, ...]:
+    """The same layers in schemas of their own, for runs that must not meet the
+    shared tables in the catalog."""
+    return tuple(replace(layer, table=layer.table.replace(".", f"_{suffix}.", 1)) for layer in layers)
+
+
 def ddl_columns(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in schema.fields)
 
@@ -79,9 +85,13 @@ class LayerStore:
     def create(self) -> "LayerStore":
         """Create schemas and tables if missing (idempotent).
 
-        A table already registered at another location is re-pointed at this
-        root; no data is moved or removed.
+        A table that the catalog already holds under another root is an error:
+        its readers would silently see this root's rows instead.
         """
+        for layer in self.layers.values():
+            held = self._catalog_location(layer.table) if self.spark.catalog.tableExists(layer.table) else None
+            if held is not None and not held.startswith(f"{self._qualified(self.root)}/"):
+                raise RuntimeError(f"{layer.table} already exists at {held}; choose other layer names or that root")
         if not fs.exists(self.spark, self.root):
             self._created_here = True
         for layer in self.layers.values():

@@ -4,12 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.operators.layers import bronze_rows, silver_rows, vendor_totals
+from strata.plans import layers, windows
 from strata.session import new_work_dir
 from strata.sources import fs
-from strata.sources.messages import MESSAGE_SCHEMA, message_stream
+from strata.sources.messages import MESSAGE_SCHEMA, broker_message_id, message_stream
 from strata.sources.tables import read_messages
 from strata.streaming.jobs import LayerPipeline, start_bronze
-from strata.streaming.tables import BRONZE, GOLD, SILVER, CheckpointMismatch, LayerStore
+from strata.streaming.tables import BRONZE, GOLD, LAYERS, SILVER, CheckpointMismatch, LayerStore, private_layers
 
 # Two batches of trip messages made up for these tests: ordinary trips, a
 # refund, a broken body, a numeric vendor, a missing vendor and a quoted count.
@@ -46,7 +47,7 @@ def gold_map(store):
 def setup(spark):
     root = new_work_dir(spark, "test-layers")
     landing = f"{root}/landing"
-    store = LayerStore(spark, f"{root}/layers")
+    store = LayerStore(spark, f"{root}/layers", private_layers(LAYERS, root.rsplit("-", 1)[-1]))
     def source(s):
         return message_stream(s, f"{landing}/*", "*.parquet")
 
@@ -75,7 +76,7 @@ def test_restart_then_idle_restart(spark, setup):
     run(store, source)
     assert store.snapshot_table(GOLD.key).current_version() == before
     assert store.scan(BRONZE.key).count() == 8 and gold_map(store) == GOLD_AFTER_2
-    assert spark.sql("SELECT count(*) FROM streaming_gold.Taxi").first()[0] == 4
+    assert spark.sql(f"SELECT count(*) FROM {store.layers[GOLD.key].table}").first()[0] == 4
 
 
 def test_late_batch_first(spark, setup):
@@ -127,7 +128,7 @@ def test_new_checkpoint_on_filled_table_is_refused(spark, setup):
 
 def test_stream_equals_batch(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
-    store = LayerStore(spark, new_work_dir(spark, "test-e2e"))
+    store = LayerStore(spark, new_work_dir(spark, "test-e2e"), private_layers(LAYERS, "e2e"))
     LayerPipeline(store, lambda s: message_stream(s, folder, "trip_messages.parquet")).run_available()
     streamed = store.scan(GOLD.key).drop("ingestion_Date")
     batch = vendor_totals(silver_rows(bronze_rows(read_messages(spark, folder)))).drop("ingestion_Date")
@@ -163,3 +164,39 @@ def test_restart_after_a_crash_before_the_first_commit(spark, setup):
     assert fs.delete(spark, f"{store.checkpoint_path(job)}/commits", recursive=True)
     start_bronze(LayerStore(spark, store.root), source, available_now=True).awaitTermination()
     assert store.scan(BRONZE.key).count() == rows
+
+
+def test_tables_of_another_root_are_left_alone(spark, setup):
+    store, _, _ = setup
+    store.create().create()
+    with pytest.raises(RuntimeError, match="already exists"):
+        LayerStore(spark, new_work_dir(spark, "test-other"), tuple(store.layers.values())).create()
+    assert store.scan_table(GOLD.key).count() == 0
+
+
+def test_message_ids_differ_between_broker_partitions(spark):
+    places = spark.createDataFrame([(p, o) for p in (0, 1, 15) for o in (0, 1, 2**40)], "partition int, offset long")
+    ids = {r[0] for r in places.select(broker_message_id(F.col("partition"), F.col("offset"))).collect()}
+    assert len(ids) == 9 and min(ids) == 0
+
+
+def test_hourly_vendor_counts_are_exact(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    rows = layers.full_payload_rows(read_messages(spark, folder)).select("enqueued_at", "vendorID").collect()
+    seen = {}
+    for r in rows:
+        seen.setdefault(r.enqueued_at.replace(minute=0, second=0, microsecond=0), set()).add(r.vendorID)
+    got = dict(map(tuple, windows.approx_distinct_vendors_hourly(spark, folder).collect()))
+    assert got == {hour: len(vendors - {None}) for hour, vendors in seen.items()}
+
+
+def test_daily_snapshots_end_with_the_totals_of_all_messages(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    snapshots = layers.gold_daily_snapshots(spark, folder)
+    last = snapshots.where(F.col("snapshot_date") == snapshots.select(F.max("snapshot_date")).first()[0]).drop("snapshot_date")
+    totals = vendor_totals(silver_rows(bronze_rows(read_messages(spark, folder)))).drop("ingestion_Date")
+
+    def by_vendor(frame):
+        return {r[0]: pytest.approx(tuple(r[1:]), abs=0.011) for r in frame.collect()}
+
+    assert {r[0]: tuple(r[1:]) for r in last.collect()} == by_vendor(totals)
