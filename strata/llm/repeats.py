@@ -111,14 +111,18 @@ def find_runs(texts: DataFrame) -> DataFrame:
 def _earlier(pieces: list[tuple[int, int, bytes]]) -> list[tuple[int, int]]:
     """(doc_id, start) of each string in ``pieces`` that a smaller doc_id has too."""
     pieces = sorted(pieces)
-    data = np.frombuffer(b"".join(p for _, _, p in pieces), np.uint8).astype(np.int64)
+    data = np.frombuffer(b"".join(p for _, _, p in pieces), np.uint8)
     sizes = np.array([len(p) for _, _, p in pieces])
-    # Ranks of all suffixes by their first 1, 2, 4 ... bytes, up to LENGTH.
-    rank, depth = data, 1
+    # Ranks of all suffixes by their first 8, 16, 32 and LENGTH bytes.
+    padded = np.append(data, np.zeros(7, np.uint8)).astype(np.uint64)
+    eight = np.zeros(len(data), np.uint64)
+    for k in range(8):
+        eight = (eight << np.uint64(8)) | padded[k : k + len(data)]
+    rank, depth = np.unique(eight, return_inverse=True)[1], 8
     while depth < LENGTH:
         step = min(depth, LENGTH - depth)
-        after = np.append(rank[step:], np.full(step, -1))
-        rank = np.unique(rank * (len(data) + 257) + after + 1, return_inverse=True)[1]
+        after = np.append(rank[step:], np.full(step, -1))[: len(data)]
+        rank = np.unique(rank * (len(data) + 1) + after + 1, return_inverse=True)[1]
         depth += step
     ends = np.cumsum(sizes)
     owner = np.repeat(np.arange(len(pieces)), sizes)
