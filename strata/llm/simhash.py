@@ -26,7 +26,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -242,18 +242,23 @@ def near_duplicates(documents: DataFrame, shingle: int = 3, radius: int = 2) ->
 def drop_near_duplicates(documents: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
     """One document of each component: that with the smallest doc_id.
 
-    Of several rows with this doc_id, one stays. Documents whose component has
-    no doc_id at all cannot be told apart and stay.
+    Rows are told apart by doc_id and text, as a doc_id may be null or shared by
+    different texts. Null ids come last, and of rows equal in both one stays.
     """
-    found = near_duplicates(documents, shingle, radius)
-    dropped = found.where("doc_id <> component_id or (doc_id is null and component_id is not null)")
-    kept = documents.join(dropped.select("doc_id").distinct(), documents["doc_id"].eqNullSafe(dropped["doc_id"]), "left_anti")
-    repeated = found.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id")
+    row = F.struct(F.isnull("doc_id").alias("missing"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"))
+    found = near_duplicates(documents.select(row.alias("doc_id"), "text"), shingle, radius)
+
+    def among(rows: DataFrame) -> Column:
+        return documents["doc_id"].eqNullSafe(rows["id"]) & (F.xxhash64(documents["text"]) == rows["text_hash"])
+
+    dropped = found.where("doc_id <> component_id").select("doc_id.id", "doc_id.text_hash").distinct()
+    chosen = found.where("doc_id = component_id").select("doc_id.id", "doc_id.text_hash")
     folder = new_work_dir(documents.sparkSession, "repeated")
-    repeated.write.parquet(folder)
+    chosen.groupBy("id", "text_hash").count().where("count > 1").write.parquet(folder)
     repeated = documents.sparkSession.read.parquet(folder)
+    kept = documents.join(dropped, among(dropped), "left_anti")
     if repeated.isEmpty():
         return kept
-    return kept.join(repeated, "doc_id", "left_anti").select(*documents.columns).unionByName(
-        kept.join(repeated, "doc_id", "left_semi").select(*documents.columns).dropDuplicates(["doc_id"])
+    return kept.join(repeated, among(repeated), "left_anti").unionByName(
+        documents.join(repeated, among(repeated), "left_semi").dropDuplicates(["doc_id", "text"])
     )
