@@ -6,6 +6,8 @@ lower-case word without outer punctuation. Windows of five template words are
 joined by hash. A document leaks a question when it holds at least 80% of the
 question's windows and the slots are consistent: a value that the question
 repeats is repeated in the document too, and different values stay different.
+A question's first word may be a capital inside a sentence in the document, as
+after a heading, and is then compared literally.
 
 Questions of fewer than five words form one window. Windows with fewer than two
 plain words say too little and are skipped, so a question with no others is
@@ -32,6 +34,7 @@ from xxhash import xxh64_intdigest
 from strata.llm.batches import text_batches
 
 WINDOW = 5
+MARKS = ".,;:!?\"'()[]{}*#_`"
 SHARE = 0.8
 BLOCK_CHARS = 20_000_000
 KNOWN_WORDS = 500_000
@@ -56,22 +59,25 @@ class Template:
         self.codes = np.zeros(0, np.uint64)
         self.kinds, self.capital, self.ends = np.zeros(0, np.int8), np.zeros(0, bool), np.zeros(0, bool)
 
-    def read(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The code of each word, and whether it is plain or which slot."""
+    def read(self, words: list[str], starts: np.ndarray | int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """The code of each word, and whether it is plain or which slot.
+
+        ``starts`` are the places of words that begin a text."""
         if len(self.places) > KNOWN_WORDS:
             self.__init__()
         at = np.fromiter(map(self.places.get, words, repeat(-1)), np.int64, len(words))
         unknown = np.flatnonzero(at < 0)
         new = list({words[i] for i in unknown.tolist()})
         self.places.update(zip(new, range(len(self.places), len(self.places) + len(new)), strict=True))
-        bare = [w.strip(".,;:!?\"'()[]{}*#_`") for w in new]
+        bare = [w.strip(MARKS) for w in new]
         self.codes = np.append(self.codes, np.array([xxh64_intdigest(b.lower()) for b in bare], np.uint64))
         kinds = [UNIT_SLOT if b.lower() in UNITS else NUMBER_SLOT if not b.isalpha() and NUMBER.fullmatch(b) else PLAIN for b in bare]
         self.kinds = np.append(self.kinds, np.array(kinds, np.int8))
         self.capital = np.append(self.capital, np.array([b[:1].isupper() for b in bare], bool))
         self.ends = np.append(self.ends, np.array([w.rstrip("\"')]")[-1:] in {".", "!", "?", ":"} for w in new], bool))
         at[unknown] = [self.places[words[i]] for i in unknown.tolist()]
-        inside = np.append(False, ~self.ends[at][:-1])[: len(at)]
+        inside = np.append(False, ~self.ends[at][:-1])
+        inside[starts] = False
         kinds = self.kinds[at]
         kinds = np.where((kinds == PLAIN) & self.capital[at] & inside, NAME_SLOT, kinds)
         return np.where(kinds == PLAIN, self.codes[at], SLOT_CODES[kinds]), kinds
@@ -105,6 +111,9 @@ class Benchmark:
             self.items[item] = words, kinds, int(telling.sum())
             for at in np.flatnonzero(telling).tolist():
                 where[size][int(hashes[at])].append((item, at))
+            if telling[0] and kinds[0] == PLAIN:
+                codes[0], kinds = SLOT_CODES[NAME_SLOT], kinds[:size]
+                where[size][int(_windows(codes[:size], kinds, size)[0][0])].append((item, 0))
         self.where = {size: dict(found) for size, found in where.items()}
         # A bit table answers for nearly all windows that none is equal to them.
         self.maybe = {}
@@ -120,8 +129,8 @@ class Benchmark:
         if not words:
             return []
         ends = np.cumsum([len(part) for part in split])
-        codes, kinds = self.template.read(words)
         # The first word of a text follows no other.
+        codes, kinds = self.template.read(words, np.append(0, ends[ends < len(words)]))
         hits: dict[tuple[int, int], list[tuple[int, int]]] = defaultdict(list)
         for size, found in self.where.items():
             hashes, _ = _windows(codes, kinds, size)
@@ -130,7 +139,8 @@ class Benchmark:
             inside = at + size <= ends[text]
             for place, k, h in zip(at[inside].tolist(), text[inside].tolist(), hashes[at[inside]].tolist(), strict=True):
                 for item, q in found.get(h, ()):
-                    hits[k, item].append((q, place))
+                    if q or self._same_opening(item, words[place]):
+                        hits[k, item].append((q, place))
         out = []
         for (k, item), pairs in hits.items():
             share = len({q for q, _ in pairs}) / self.items[item][2]
@@ -138,6 +148,11 @@ class Benchmark:
                 out.append((k, item, share))
         return out
 
+    def _same_opening(self, item: int, word: str) -> bool:
+        """Whether a word can be the question's first, which is literal unless a number or unit."""
+        own, kinds, _ = self.items[item]
+        return kinds[0] != PLAIN or own[0].strip(MARKS).lower() == word.strip(MARKS).lower()
+
     def _consistent(self, item: int, pairs: list[tuple[int, int]], words: list[str], kinds: np.ndarray) -> bool:
         """Whether the question's slots map one to one to the document's values."""
         own, own_kinds, _ = self.items[item]
