@@ -10,8 +10,10 @@ A question's first word may be a capital inside a sentence in the document, as
 after a heading, and is then compared literally.
 
 Questions of fewer than five words form one window. Windows with fewer than two
-plain words say too little and are skipped, so a question with no others is
-never reported, and neither is one without words. Null texts count as empty.
+plain words say too little as templates and are skipped. A question with no
+others, such as one in title case or a list of names, is compared by its literal
+words, without regard to case. One without words is never reported. Null texts
+count as empty.
 
 The questions are sent to the tasks in blocks of at most ``BLOCK_CHARS``
 characters; a larger benchmark takes further passes.
@@ -59,8 +61,8 @@ class Template:
         self.codes = np.zeros(0, np.uint64)
         self.kinds, self.capital, self.ends = np.zeros(0, np.int8), np.zeros(0, bool), np.zeros(0, bool)
 
-    def read(self, words: list[str], starts: np.ndarray | int = 0) -> tuple[np.ndarray, np.ndarray]:
-        """The code of each word, and whether it is plain or which slot.
+    def read(self, words: list[str], starts: np.ndarray | int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The code of each word, whether it is plain or which slot, and its literal code.
 
         ``starts`` are the places of words that begin a text."""
         if len(self.places) > KNOWN_WORDS:
@@ -80,7 +82,8 @@ class Template:
         inside[starts] = False
         kinds = self.kinds[at]
         kinds = np.where((kinds == PLAIN) & self.capital[at] & inside, NAME_SLOT, kinds)
-        return np.where(kinds == PLAIN, self.codes[at], SLOT_CODES[kinds]), kinds
+        literal = self.codes[at]
+        return np.where(kinds == PLAIN, literal, SLOT_CODES[kinds]), kinds, literal
 
 
 def _windows(codes: np.ndarray, kinds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -100,27 +103,33 @@ class Benchmark:
     def __init__(self, items: list[tuple[int, str]]) -> None:
         self.template = Template()
         self.items: dict[int, tuple[list[str], np.ndarray, int]] = {}
-        where: dict[int, dict[int, list[tuple[int, int]]]] = defaultdict(lambda: defaultdict(list))
+        # By window size, and whether the windows are of literal words.
+        where: dict[tuple[int, bool], dict[int, list[tuple[int, int]]]] = defaultdict(lambda: defaultdict(list))
         for item, text in items:
             words = text.split()
             if not words:
                 continue
-            codes, kinds = self.template.read(words)
+            codes, kinds, literal = self.template.read(words)
             size = min(WINDOW, len(words))
             hashes, telling = _windows(codes, kinds, size)
+            exact = not telling.any()
+            if exact:
+                # Literal words leave no slots to compare.
+                kinds = np.full(len(words), PLAIN)
+                hashes, telling = _windows(literal, kinds, size)
             self.items[item] = words, kinds, int(telling.sum())
             for at in np.flatnonzero(telling).tolist():
-                where[size][int(hashes[at])].append((item, at))
-            if telling[0] and kinds[0] == PLAIN:
+                where[size, exact][int(hashes[at])].append((item, at))
+            if telling[0] and kinds[0] == PLAIN and not exact:
                 codes[0], kinds = SLOT_CODES[NAME_SLOT], kinds[:size]
-                where[size][int(_windows(codes[:size], kinds, size)[0][0])].append((item, 0))
-        self.where = {size: dict(found) for size, found in where.items()}
+                where[size, exact][int(_windows(codes[:size], kinds, size)[0][0])].append((item, 0))
+        self.where = {key: dict(found) for key, found in where.items()}
         # A bit table answers for nearly all windows that none is equal to them.
         self.maybe = {}
-        for size, found in self.where.items():
+        for key, found in self.where.items():
             table = np.zeros(1 << 24, bool)
             table[np.fromiter(found, np.uint64, len(found)) & np.uint64((1 << 24) - 1)] = True
-            self.maybe[size] = table
+            self.maybe[key] = table
 
     def leaks(self, texts: list[str]) -> list[tuple[int, int, float]]:
         """(text index, item, share of the item's windows found) of all leaks."""
@@ -130,11 +139,11 @@ class Benchmark:
             return []
         ends = np.cumsum([len(part) for part in split])
         # The first word of a text follows no other.
-        codes, kinds = self.template.read(words, np.append(0, ends[ends < len(words)]))
+        codes, kinds, literal = self.template.read(words, np.append(0, ends[ends < len(words)]))
         hits: dict[tuple[int, int], list[tuple[int, int]]] = defaultdict(list)
-        for size, found in self.where.items():
-            hashes, _ = _windows(codes, kinds, size)
-            at = np.flatnonzero(self.maybe[size][hashes & np.uint64((1 << 24) - 1)])
+        for (size, exact), found in self.where.items():
+            hashes, _ = _windows(literal if exact else codes, kinds, size)
+            at = np.flatnonzero(self.maybe[size, exact][hashes & np.uint64((1 << 24) - 1)])
             text = np.searchsorted(ends, at, "right")
             inside = at + size <= ends[text]
             for place, k, h in zip(at[inside].tolist(), text[inside].tolist(), hashes[at[inside]].tolist(), strict=True):
