@@ -100,12 +100,15 @@ def _windows(codes: np.ndarray, kinds: np.ndarray, size: int) -> tuple[np.ndarra
 class Benchmark:
     """The windows of a block of questions, with what is needed to check a match."""
 
-    def __init__(self, items: list[tuple[int, str]]) -> None:
+    def __init__(self, items: list[tuple[int | None, str]]) -> None:
         self.template = Template()
+        # Questions go by their place here, as an id may be null or shared.
+        questions = list(dict.fromkeys(items))
+        self.ids = [item for item, _ in questions]
         self.items: dict[int, tuple[list[str], np.ndarray, int]] = {}
         # By window size, and whether the windows are of literal words.
         where: dict[tuple[int, bool], dict[int, list[tuple[int, int]]]] = defaultdict(lambda: defaultdict(list))
-        for item, text in items:
+        for item, (_, text) in enumerate(questions):
             words = text.split()
             if not words:
                 continue
@@ -131,8 +134,8 @@ class Benchmark:
             table[np.fromiter(found, np.uint64, len(found)) & np.uint64((1 << 24) - 1)] = True
             self.maybe[key] = table
 
-    def leaks(self, texts: list[str]) -> list[tuple[int, int, float]]:
-        """(text index, item, share of the item's windows found) of all leaks."""
+    def leaks(self, texts: list[str]) -> list[tuple[int, int | None, float]]:
+        """(text index, item id, share of the item's windows found) of all leaks."""
         split = [t.split() for t in texts]
         words = [w for part in split for w in part]
         if not words:
@@ -154,7 +157,7 @@ class Benchmark:
         for (k, item), pairs in hits.items():
             share = len({q for q, _ in pairs}) / self.items[item][2]
             if share >= SHARE and self._consistent(item, pairs, words, kinds):
-                out.append((k, item, share))
+                out.append((k, self.ids[item], share))
         return out
 
     def _same_opening(self, item: int, word: str) -> bool:
@@ -176,7 +179,7 @@ class Benchmark:
         return len({a for a, _ in there}) == len(there) == len({b for _, b in there})
 
 
-def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
+def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int | None, str]]]:
     """The questions, in blocks of bounded size."""
     texts = benchmark.select("item_id", F.coalesce("text", F.lit("")).alias("text"))
     total = texts.agg(F.sum(F.length("text"))).first()[0] or 0
