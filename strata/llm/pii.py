@@ -2,12 +2,16 @@
 
 Four kinds have a checkable format and are always reported (``base_spans``):
 e-mail and IP addresses, payment cards and phone numbers with a country code.
-Further spans come from a model: loose generators propose candidates, which may
-overlap, and boosted trees judge each by its format and context.
-
-No labels are needed. Candidates whose nature is certain, by a checked format
-or by a word such as "password" right before them, teach the trees; in half of
-the copies the context is blanked, so that format alone must do. The threshold
+So is what gives itself away (``sure_spans``): keys in a known format, any value
+after a word such as "password", spelled-out addresses, and numbers after a word
+such as "phone". Further spans come from a model: loose generators propose
+candidates, which may overlap, and boosted trees judge each by its format and
+context.
+
+No labels are needed. Candidates in the spans above teach the trees what is
+personal, and dates, order numbers, hyphenated phrases and the like what is not;
+uncertain ones teach nothing. In half of the copies the context is blanked, so
+that format alone must do. The threshold
 is the lowest with which held-out candidates reach ``PRECISION``. The training
 documents are a sample of about ``SAMPLE_DOCUMENTS``, chosen by content.
 
@@ -45,8 +49,15 @@ DIGIT_GROUPS = re.compile(r"\+?\(?[0-9](?:[ ().-]{0,2}[0-9]){6,}")
 CODE = re.compile(r"(?<![A-Za-z0-9_/+-])(?=[A-Za-z_/+-]{0,200}[0-9])[A-Za-z0-9_/+-]{12,}+={0,2}|(?<![A-Za-z0-9])[A-Z0-9]{16,}+")
 SPELLED_EMAIL = re.compile(r"\b[A-Za-z0-9._%+-]{1,64} ?[(\[{]at[)\]}] ?[A-Za-z0-9-]+(?: ?(?:\.|[(\[{]dot[)\]}]) ?[A-Za-z0-9-]+)+", re.I)
 SECRET_CUE = re.compile(r"(?:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)\"?'? ?[:=] ?[\"']?$", re.I)
-CONTACT_CUE = re.compile(r"(?:phone|tel|call|mobile|fax|mail|contact|card)[^A-Za-z]{0,4}$", re.I)
-KNOWN_KEY = re.compile(r"AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|sk-[A-Za-z0-9]{20,}")
+SECRET_VALUE = re.compile(r" {0,3}(?:\"([^\"\n]{1,200})\"|'([^'\n]{1,200})'|[\"']?((?:(?![&,;]\w{1,40}[=:])[^\s\"']){1,200}))")
+CONTACT_CUE = re.compile(r"(?<![A-Za-z])(?:(?:tele|cell)?phone|tel|call|cell|mobile|fax|e?-?mail|contact|card)[^A-Za-z]{0,4}$", re.I)
+KEY_STARTS = ("AKIA", "ghp_", "gho_", "ghu_", "ghs_", "ghr_", "sk-")
+KNOWN_KEY = re.compile(r"(?<![A-Za-z0-9])(?:AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|sk-[A-Za-z0-9]{20,})")
+
+# What is certainly not personal: dates, ranges of years, long fractions, and what follows such a word or sign.
+YEAR = r"(?:1[5-9]|20)[0-9]{2}"
+ORDINARY_NUMBER = re.compile(rf"\(?(?:{YEAR}[-. ][0-9]{{1,2}}[-. ][0-9]{{1,2}}|[0-9]{{1,2}}[-. ][0-9]{{1,2}}[-. ]{YEAR}|{YEAR}[ -]{{1,2}}{YEAR}|[0-9]{{1,2}}\.[0-9]{{5,}})(?![0-9])")
+ORDINARY_CUE = re.compile(r"(?:[$€£#/]|(?<![A-Za-z])(?:isbn|issn|doi|pages?|order|invoice|version|sha-?[0-9]*|md5|commit|checksum)[^A-Za-z0-9]{0,3})$", re.I)
 N_CONTEXT = 3
 
 Span = tuple[str, int, int]
@@ -78,6 +89,42 @@ def base_spans(text: str) -> list[Span]:
     return found
 
 
+def sure_spans(text: str) -> list[Span]:
+    """Spans that a known format or the word before them gives away."""
+    found: list[Span] = []
+    for m in re.finditer("[:=]", text):
+        if SECRET_CUE.search(text, max(0, m.start() - 24), m.end()) and (value := SECRET_VALUE.match(text, m.end())):
+            start, end = value.span(value.lastindex)
+            if value.lastindex == 3:
+                end = start + len(value[3].rstrip(".,;:)]}"))
+            if end > start:
+                found.append(("secret", start, end))
+    if any(k in text for k in KEY_STARTS):
+        found += [("secret", *m.span()) for m in KNOWN_KEY.finditer(text)]
+    for span in candidates(text):
+        kind, start, end = span
+        if kind == "email" or kind != "secret" and _is_cued_number(text, start, end):
+            found.append(span)
+    return found
+
+
+def _is_cued_number(text: str, start: int, end: int) -> bool:
+    cued = CONTACT_CUE.search(text, max(0, start - 24), start)
+    return bool(cued) and len(_digits(text[start:end])) <= 19 and not ORDINARY_NUMBER.match(text, start, end)
+
+
+def is_ordinary(text: str, span: Span) -> bool:
+    """Whether a candidate is certainly not personal."""
+    kind, start, end = span
+    body = text[start:end]
+    if ORDINARY_CUE.search(text, max(0, start - 24), start):
+        return True
+    if kind == "secret":
+        parts = [p for p in re.split("[-_/+=]+", body) if p]
+        return len(parts) > 1 and all(p.isalpha() or p.isdigit() for p in parts)
+    return bool(ORDINARY_NUMBER.match(body)) or (len(digits := _digits(body)) > 15 and not passes_luhn(digits))
+
+
 def candidates(text: str) -> list[Span]:
     """What might be personal; ``secret`` stands for any code."""
     found: list[Span] = []
@@ -128,8 +175,13 @@ class SpanModel:
     def find(self, texts: list[str]) -> list[tuple[list[Span], list[Span]]]:
         """For each text its base spans, and those that the model adds."""
         based = [base_spans(t) for t in texts]
-        open_spans = [(k, s) for k, t in enumerate(texts) for s in candidates(t) if not _overlaps(s, based[k])]
         added: list[list[Span]] = [[] for _ in texts]
+        for k, text in enumerate(texts):
+            for span in sure_spans(text):
+                # A secret may hold what looks like an address; all of it counts.
+                if not _overlaps(span, added[k]) and not any(a <= span[1] and span[2] <= b for _, a, b in based[k]):
+                    added[k].append(span)
+        open_spans = [(k, s) for k, t in enumerate(texts) for s in candidates(t) if not _overlaps(s, based[k] + added[k])]
         if open_spans and self.trees:
             scores = self.trees.predict(np.array([span_features(texts[k], s) for k, s in open_spans]))
             # The likelier of two overlapping candidates stays.
@@ -141,14 +193,14 @@ class SpanModel:
 
 
 def _taught(text: str) -> list[list[float]]:
-    """Features of a text's candidates, each followed by 1 (personal) or 0."""
-    based = base_spans(text)
+    """Features of the candidates of certain nature, each followed by 1 (personal) or 0."""
+    known = base_spans(text) + sure_spans(text)
     rows = []
     for span in candidates(text):
-        body = text[span[1] : span[2]]
-        features = span_features(text, span)
-        certain = _overlaps(span, based) or bool(features[0]) or bool(KNOWN_KEY.fullmatch(body))
-        rows.append([*features, float(certain)])
+        if _overlaps(span, [k for k in known if k[0] == span[0]]):
+            rows.append([*span_features(text, span), 1.0])
+        elif not _overlaps(span, known) and is_ordinary(text, span):
+            rows.append([*span_features(text, span), 0.0])
     return rows
 
 
