@@ -11,9 +11,9 @@ context.
 No labels are needed. Candidates in the spans above teach the trees what is
 personal, and dates, order numbers, hyphenated phrases and the like what is not;
 uncertain ones teach nothing. In half of the copies the context is blanked, so
-that format alone must do. The threshold
-is the lowest with which held-out candidates reach ``PRECISION``. The training
-documents are a sample of about ``SAMPLE_DOCUMENTS``, chosen by content.
+that format alone must do. The trees learn from at most ``10 * SAMPLE_DOCUMENTS``
+distinct candidates, chosen by hash. The threshold is the lowest with which all
+candidates of certain nature, judged without context, reach ``PRECISION``.
 
 Offsets are code points, ends exclusive. A null text counts as empty.
 """
@@ -33,10 +33,12 @@ from pyspark.sql import functions as F
 
 from strata.llm.batches import text_batches
 from strata.llm.boosting import BoostedTrees
+from strata.session import new_work_dir
 
 KINDS = ("email", "ip", "card", "phone", "secret")
 SAMPLE_DOCUMENTS = 5000
 PRECISION = 0.99
+SCORE_STEPS = 1000
 
 # Possessive runs and the look-behind keep the search linear on long runs.
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]++(@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)?")
@@ -205,29 +207,48 @@ def _taught(text: str) -> list[list[float]]:
 
 
 def fit_span_model(documents: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> SpanModel:
-    """Learn from about ``sample`` documents."""
-    share = max(1, documents.count() // max(1, sample))
-    chosen = documents.select("text").where(F.pmod(F.xxhash64("text"), F.lit(share)) == 0)
+    """Learn from up to ``10 * sample`` candidates; the threshold holds for those of all documents."""
+    spark = documents.sparkSession
 
     def teach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_batches(batches, "text"):
             rows = [row for t in batch.column("text").to_pylist() for row in _taught(t or "")]
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.float64()))], names=["row"])
 
-    rows = np.array([r["row"] for r in chosen.mapInArrow(teach, "row array<double>").distinct().limit(10 * sample).collect()])
+    folder = new_work_dir(spark, "candidates")
+    documents.select("text").mapInArrow(teach, "row array<double>").groupBy("row").count().write.parquet(folder)
+    taught = spark.read.parquet(folder)
+    chosen = taught.select("row").orderBy(F.xxhash64("row"), "row").limit(10 * sample)
+    rows = np.array([r["row"] for r in chosen.collect()])
     if len(rows) < 20 or len(set(rows[:, -1])) < 2:
         return SpanModel(None, 1.0)
-    rows = rows[np.lexsort(rows.T)][np.random.default_rng(0).permutation(len(rows))]
     x, y = rows[:, :-1], rows[:, -1]
+    trees = BoostedTrees.fit(np.concatenate([x, _without_context(x)]), np.tile(y, 2))
+    return SpanModel(trees, _threshold(taught, trees))
+
+
+def _without_context(x: np.ndarray) -> np.ndarray:
     blank = x.copy()
     blank[:, :N_CONTEXT] = 0
-    half = len(x) // 2
-    trees = BoostedTrees.fit(np.concatenate([x[:half], blank[:half]]), np.tile(y[:half], 2))
-    scores, truth = trees.predict(x[half:]), y[half:]
-    order = np.argsort(-scores)
-    precise = np.cumsum(truth[order]) / np.arange(1, len(order) + 1) >= PRECISION
-    threshold = max(0.5, float(scores[order][np.flatnonzero(precise)[-1]])) if precise.any() else 1.1
-    return SpanModel(trees, threshold)
+    return blank
+
+
+def _threshold(taught: DataFrame, trees: BoostedTrees) -> float:
+    """The lowest score from which on ``PRECISION`` of the candidates are personal."""
+
+    def grade(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                rows = batch.column("row").flatten().to_numpy().reshape(batch.num_rows, -1)
+                step = np.floor(trees.predict(_without_context(rows[:, :-1])) * SCORE_STEPS).astype(np.int64)
+                n = batch.column("count").to_numpy()
+                columns = [pa.array(step), pa.array(n), pa.array(n * rows[:, -1].astype(np.int64))]
+                yield pa.RecordBatch.from_arrays(columns, names=["step", "n", "personal"])
+
+    steps = taught.mapInArrow(grade, "step long, n long, personal long").groupBy("step").agg(F.sum("n").alias("n"), F.sum("personal").alias("personal"))
+    step, n, personal = np.array(sorted(map(tuple, steps.collect()), reverse=True)).T
+    precise = np.flatnonzero(np.cumsum(personal) >= PRECISION * np.cumsum(n))
+    return max(0.5, float(step[precise[-1]]) / SCORE_STEPS) if len(precise) else 1.1
 
 
 def _joined(spans: list[Span]) -> str:
