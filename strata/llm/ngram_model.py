@@ -9,8 +9,9 @@ so the log-probability of a text is a sum of parts that need one word's counts
 each. Words are dealt into shards by hash, with the words before them, and
 every shard counts, builds its trie and scores its part of every text. No task
 needs the whole model, which grows with the corpus. Words that hold more than
-one in ``HOT`` of all tokens are few; their counts are sent to all tasks, and
-their occurrences are dealt by the word before.
+one in ``HOT`` of all tokens, or would fill a shard, are few; their counts are
+sent to all tasks, and their occurrences are dealt by the word before. The same
+goes for pairs that are as common, whose occurrences are dealt by document.
 
 A shard's trie has two levels: words in order of hash, and below each the words
 seen before it, relative to that word. Both levels and the pointers between
@@ -25,6 +26,7 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from itertools import repeat
 
 import numpy as np
@@ -38,6 +40,7 @@ from strata.session import new_work_dir
 
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 END, START = np.uint64(1), np.uint64(2)
+MIX = np.uint64(0x9E3779B97F4A7C15)
 A = 200.0
 HOT = 2000
 TOKENS_PER_SHARD = 3_000_000
@@ -146,14 +149,59 @@ class Words:
         return np.append(codes, END)
 
 
-def _word_counts(texts: DataFrame) -> DataFrame:
+def _before(each: list[np.ndarray]) -> np.ndarray:
+    """The word before each word of some texts."""
+    return np.concatenate([np.append(START, w[:-1]) for w in each]).astype(np.uint32)
+
+
+def _pair(word: np.ndarray, before: np.ndarray) -> np.ndarray:
+    return word ^ (before.astype(np.uint64) * MIX)
+
+
+@dataclass(frozen=True)
+class Frequent:
+    """Words or pairs that are too common for one shard, with their counts in the training texts."""
+
+    codes: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def above(cls, counts: DataFrame, bound: float) -> Frequent:
+        rows = sorted((r["code"] % 2**64, r["n"]) for r in counts.where(F.col("every") > bound).collect())
+        return cls(np.array([c for c, _ in rows], np.uint64), np.array([n for _, n in rows], np.int64))
+
+    def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each code is among them, and its count."""
+        if len(self.codes) == 0:
+            return np.zeros(len(wanted), bool), np.zeros(len(wanted), np.int64)
+        at = np.minimum(np.searchsorted(self.codes, wanted), len(self.codes) - 1)
+        known = self.codes[at] == wanted
+        return known, np.where(known, self.counts[at], 0)
+
+
+def shard_of(word: np.ndarray, before: np.ndarray, document: np.ndarray, words: Frequent, pairs: Frequent, shards: int) -> np.ndarray:
+    """The shard of each occurrence: by word, for frequent ones by pair, and for frequent pairs by document."""
+    place, hot = word.copy(), np.flatnonzero(words.find(word)[0])
+    pair = _pair(word[hot], before[hot])
+    place[hot] = np.where(pairs.find(pair)[0], document[hot] * MIX, pair)
+    return ((place >> np.uint64(8)) % np.uint64(shards)).astype(np.int64)
+
+
+def _counts(docs: DataFrame, codes_of: Callable[[list[np.ndarray]], np.ndarray]) -> DataFrame:
+    """How often each code occurs in the training texts (n) and in all texts (every)."""
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = Words()
         for batch in text_batches(batches, "text", 8_000_000):
-            codes, n = np.unique(np.concatenate([words.of(t or "") for t in batch.column("text").to_pylist()]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(n)], names=["word", "n"])
+            texts, training = batch.column("text").to_pylist(), batch.column("training").to_pylist()
+            for learn in (True, False):
+                each = [words.of(t or "") for t, own in zip(texts, training, strict=True) if own == learn]
+                if each:
+                    codes, n = np.unique(codes_of(each), return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(n * learn), pa.array(n)], names=["code", "n", "every"])
 
-    return texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    found = docs.select("text", "training").mapInArrow(count, "code long, n long, every long")
+    return found.groupBy("code").agg(F.sum("n").alias("n"), F.sum("every").alias("every"))
 
 
 def score_texts(documents: DataFrame, training: Column) -> DataFrame:
@@ -165,33 +213,41 @@ def score_texts(documents: DataFrame, training: Column) -> DataFrame:
     spark = documents.sparkSession
     folder = new_work_dir(spark, "words")
     docs = documents.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("training"))
-    _word_counts(docs.where("training")).write.parquet(folder)
+    _counts(docs, np.concatenate).write.parquet(folder)
     counts = spark.read.parquet(folder)
-    total, distinct, ends = counts.agg(F.sum("n"), F.count("*"), F.sum(F.when(F.col("word") == int(END), F.col("n")))).first()
-    total, ends = total or 0, ends or 0
-    hot = sorted((r["word"] % 2**64, r["n"]) for r in counts.where(F.col("n") > total / HOT).collect())
-    hot_words, hot_counts = np.array([w for w, _ in hot], np.uint64), np.array([n for _, n in hot], np.int64)
-    shards = max(1, documents.count() and -(-total // TOKENS_PER_SHARD))
+    total, tokens, distinct, ends = (
+        v or 0
+        for v in counts.agg(F.sum("n"), F.sum("every"), F.count_if(F.col("n") > 0), F.sum(F.when(F.col("code") == int(END), F.col("n")))).first()
+    )
+    bound = min(tokens / HOT, TOKENS_PER_SHARD)
+    hot_words = Frequent.above(counts, bound)
+
+    def common_pairs(each: list[np.ndarray]) -> np.ndarray:
+        """Pairs of frequent words; no others can be frequent."""
+        word, before = np.concatenate(each), _before(each)
+        hot = hot_words.find(word)[0]
+        both = hot & (np.append(True, hot[:-1]) | (before == START))
+        return _pair(word[both], before[both])
+
+    hot_pairs = Frequent.above(_counts(docs, common_pairs), bound)
+    shards = max(1, -(-tokens // TOKENS_PER_SHARD))
     scale = total + distinct + 1
 
-    def is_hot(word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        at = np.minimum(np.searchsorted(hot_words, word), max(0, len(hot_words) - 1))
-        return at, (hot_words[at] == word if len(hot_words) else np.zeros(len(word), bool))
-
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = Words()
         for batch in text_batches(batches, "text", 8_000_000):
             texts = [t or "" for t in batch.column("text").to_pylist()]
             each = [words.of(t) for t in texts]
             word = np.concatenate(each)
-            before = np.concatenate([np.append(START, w[:-1]) for w in each]).astype(np.uint32)
+            before = _before(each)
             owner = np.repeat(np.arange(len(each), dtype=np.uint32), [len(w) for w in each])
-            shard = np.where(is_hot(word)[1], word ^ (before.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), word) >> np.uint64(8)
-            shard = (shard % np.uint64(shards)).astype(np.int64)
+            keys = [xxh64_intdigest(t.encode("utf-8", "surrogatepass")) - 2**63 for t in texts]
+            # Copies of a text differ in their place.
+            document = np.array(keys, np.int64).view(np.uint64) + np.arange(len(keys), dtype=np.uint64)
+            shard = shard_of(word, before, document[owner], hot_words, hot_pairs, shards)
             order = np.argsort(shard, kind="stable")
             cuts = np.searchsorted(shard[order], np.arange(shards + 1))
             ids, trained = batch.column("doc_id").to_pylist(), batch.column("training").to_pylist()
-            keys = [xxh64_intdigest(t.encode("utf-8", "surrogatepass")) - 2**63 for t in texts]
             for k in np.flatnonzero(np.diff(cuts)).tolist():
                 own = order[cuts[k] : cuts[k + 1]]
                 present, place = np.unique(owner[own], return_inverse=True)
@@ -215,21 +271,21 @@ def score_texts(documents: DataFrame, training: Column) -> DataFrame:
             """log10 of c(uv) + A p(v)."""
             return np.log10(pairs + A * (count + 1) / scale)
 
-        learn = trained[owner]
+        common, pairs = hot_pairs.find(_pair(word, before))
+        learn = trained[owner] & ~common
         own_words, own_counts = np.unique(word[learn], return_counts=True)
 
         def count_of(words: np.ndarray) -> np.ndarray:
             at = np.minimum(np.searchsorted(own_words, words), max(0, len(own_words) - 1))
             local = np.where(own_words[at] == words, own_counts[at], 0) if len(own_words) else np.zeros(len(words), np.int64)
-            place, known = is_hot(words)
-            return np.where(known, hot_counts[place], local) if len(hot_words) else local
+            known, frequent = hot_words.find(words)
+            return np.where(known, frequent, local)
 
         trie = Trie(word[learn], before[learn], lambda w, pairs: smoothed(pairs, count_of(w)))
         count, seen, value = trie.look_up(word, before)
-        place, known = is_hot(word)
-        if len(hot_words):
-            count = np.where(known, hot_counts[place], count)
-        value = np.where(seen, value, smoothed(np.zeros(len(word)), count))
+        known, frequent = hot_words.find(word)
+        count = np.where(known, frequent, count)
+        value = np.where(seen & ~common, value, smoothed(pairs, count))
         context = np.where(word == END, 0.0, np.log10(count + A))
         sums = [np.bincount(owner, w, first[-1]) for w in (np.ones(len(word)), count > 0, np.log10(count + 1), value - context, word == END)]
         ids = pa.array([i for part in columns["ids"] for i in part], pa.int64())

@@ -6,12 +6,16 @@ All texts are made up for the tests.
 import collections
 import math
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from strata.llm import ngram_model, quality_model
 
 
-def test_bigram_scores_match_plain_counts(spark):
+@pytest.mark.parametrize("hot", [2000, 9, 1])
+def test_bigram_scores_match_plain_counts(spark, monkeypatch, hot):
+    monkeypatch.setattr(ngram_model, "HOT", hot)
     texts = ["The cat sat", "the cat ran far", "a dog ran", None, "the the the", "the cat sat"]
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)] + [(0, texts[0])], "doc_id long, text string")
     rows = [(i, [*(t or "").lower().split(), None]) for i, t in [*enumerate(texts), (0, texts[0])]]
@@ -32,6 +36,14 @@ def test_bigram_scores_match_plain_counts(spark):
         assert abs(got[i][0].base_score - base) < 1e-9 and abs(got[i][0].score - model) < 1e-3 * len(x)
 
 
+def test_a_very_common_pair_is_spread_over_the_shards(spark):
+    word, before = np.full(64_000, 12, np.uint64), np.full(64_000, 20, np.uint32)
+    document = np.repeat(np.arange(6400, dtype=np.uint64), 10)
+    words = ngram_model.Frequent(np.array([12, 20], np.uint64), np.array([64_000, 64_000]))
+    pairs = ngram_model.Frequent(ngram_model._pair(word[:1], before[:1]), np.array([64_000]))
+    assert np.bincount(ngram_model.shard_of(word, before, document, words, pairs, 16)).max() < 8000
+
+
 def test_classifier_tells_noise_from_prose_it_has_not_seen(spark):
     def text(i: int) -> str:
         words = [f"{'the of and to in'.split()[k % 5]} w{(i * 31 + k) % 97}" for k in range(30)]
