@@ -9,6 +9,7 @@ Messages stream from ``trip_messages``; where bronze is already landed,
 
 from __future__ import annotations
 
+import hashlib
 import time
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -29,13 +30,15 @@ from strata.operators.layers import (
     silver_rows,
     vendor_partials,
 )
-from strata.session import new_work_dir
+from strata.session import checkpoint_root, new_work_dir
 from strata.sources.messages import MESSAGE_SCHEMA, message_stream
 from strata.sources import fs
 from strata.sources.tables import read_messages, read_taxi_zones, read_trip_records
 from strata.streaming.jobs import LayerPipeline, start_append, start_bronze, start_gold, start_silver
+from strata.streaming.shared import state_on_disk
 from strata.streaming.snapshots import SnapshotTable
 from strata.streaming.tables import BRONZE, GOLD, LAYERS, SILVER, Layer, LayerStore, private_layers
+from strata.streaming.upserts import KeyedTable, by_hash
 
 
 def messages_source(tables_dir: str):
@@ -149,7 +152,7 @@ def checkpoint_guard(spark: SparkSession, tables_dir: str) -> DataFrame:
     except RuntimeError as err:
         refused, message = True, str(err)
     schema = "table string, table_rows bigint, checkpoint string, refused boolean, reason string"
-    return spark.createDataFrame([(BRONZE.table, rows, store.checkpoint_path("bronze_fresh"), refused, message)], schema)
+    return spark.createDataFrame([(store.layers[BRONZE.key].table, rows, store.checkpoint_path("bronze_fresh"), refused, message)], schema)
 
 
 def layer_row_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -231,12 +234,14 @@ def dedup_replayed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The streaming dedup state remembers every id seen, with no time limit, so
     a copy arriving after any delay or restart is still dropped. The state
-    grows with distinct ids; on a cluster use the RocksDB state store.
+    grows with distinct ids and lies on the executors' disks.
     """
     store = new_store(spark, "dedup", (BRONZE_DEDUP,))
     messages = messages_source(tables_dir)(spark)
     parsed = parse_messages(messages, BRONZE_SCHEMA.fieldNames(), keep=("msg_id",))
-    start_append(store, parsed.dropDuplicates(["msg_id"]), BRONZE_DEDUP.key, "bronze_dedup", available_now=True).awaitTermination()
+    with state_on_disk(spark):
+        query = start_append(store, parsed.dropDuplicates(["msg_id"]), BRONZE_DEDUP.key, "bronze_dedup", available_now=True)
+    query.awaitTermination()
     return store.scan(BRONZE_DEDUP.key)
 
 
@@ -283,23 +288,28 @@ def add_vendor_partials(current: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def gold_vendor_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Gold totals maintained by merging each micro-batch's changed vendors
-    into the stored sums; a replayed batch is recognised and skipped."""
-    root = new_work_dir(spark, "gold-upsert")
-    state = SnapshotTable(spark, f"{root}/gold/data", VENDOR_STATE_SCHEMA)
-    state.initialise()
-    silver = silver_rows(records_stream(spark, tables_dir))
+def upsert_vendor_totals(silver: DataFrame, root: str) -> DataFrame:
+    """Merge a silver stream into the vendor sums under ``root`` until it is drained;
+    returns the gold rows.
+
+    Each micro-batch rewrites only the parts that hold its vendors. A batch run
+    again after a crash starts from the sums before it.
+    """
+    sums = KeyedTable(silver.sparkSession, f"{root}/gold/data", VENDOR_STATE_SCHEMA, by_hash("vendor_Id"))
     (
-        silver.writeStream.foreachBatch(
-            lambda batch, batch_id: state.merge(vendor_partials(batch), batch_id, add_vendor_partials)
-        )
+        silver.writeStream.foreachBatch(lambda batch, batch_id: sums.merge(vendor_partials(batch), batch_id, add_vendor_partials))
         .option("checkpointLocation", f"{root}/_checkpoints/gold_upsert")
         .trigger(availableNow=True)
         .start()
         .awaitTermination()
     )
-    return finish_vendor_totals(state.read())
+    return finish_vendor_totals(sums.read())
+
+
+def gold_vendor_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold totals maintained by merging each micro-batch's changed vendors
+    into the stored sums."""
+    return upsert_vendor_totals(silver_rows(records_stream(spark, tables_dir)), new_work_dir(spark, "gold-upsert"))
 
 
 # -- silver stamps and layouts ---------------------------------------------------
@@ -346,16 +356,25 @@ def stamp_ingestion_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 SILVER_DAILY_SCHEMA = T.StructType(list(SILVER_SCHEMA.fields) + [T.StructField("pickup_date", T.DateType())])
 
 
-def silver_daily_folders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Conformed silver rows written to a folder laid out by UTC pickup day;
-    a rerun replaces the folder's contents as one new version."""
-    root = new_work_dir(spark, "silver-daily")
-    table = SnapshotTable(spark, f"{root}/silver_daily", SILVER_DAILY_SCHEMA, partition_by=("pickup_date",))
-    rows = silver_rows(read_trip_records(spark, tables_dir)).withColumn("pickup_date", utc_date(F.col("pickup_Datetime")))
-    table.overwrite(rows)
+def write_daily_silver(silver: DataFrame, folder: str) -> DataFrame:
+    """Write silver rows to ``folder``, one subfolder per UTC pickup day, in place
+    of what it held; returns the rows read back.
+
+    Readers of the earlier contents are not disturbed: those stay as an older version.
+    """
+    table = SnapshotTable(silver.sparkSession, folder, SILVER_DAILY_SCHEMA, partition_by=("pickup_date",))
+    table.overwrite(silver.withColumn("pickup_date", utc_date(F.col("pickup_Datetime"))))
     return table.read()
 
 
+def silver_daily_folders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Conformed silver rows in a folder laid out by UTC pickup day; a rerun over
+    the same tables replaces the folder's contents."""
+    source = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    folder = f"{checkpoint_root(spark)}/strata/silver-daily/{source}"
+    return write_daily_silver(silver_rows(read_trip_records(spark, tables_dir)), folder)
+
+
 # -- gold history ----------------------------------------------------------------
 
 

@@ -2,7 +2,7 @@
 
 Where late rows must always count, there is no watermark: the stream runs in
 update mode and each micro-batch's changed windows replace their old rows in
-a snapshot table (keyed upsert), so the table is always the full, current
+a keyed table, a day at a time, so the table is always the full, current
 result. State and result grow with windows x keys, which is bounded by the
 time span, not by the number of messages. The watermarked variant instead
 closes windows and appends each one once.
@@ -22,17 +22,16 @@ from strata.operators import broker
 from strata.operators.layers import parse_messages
 from strata.plans.layers import messages_source, new_store
 from strata.session import new_work_dir
-from strata.streaming.snapshots import SnapshotTable, replace_by_key
+from strata.streaming.upserts import KeyedTable, by_day, replace_by_key
 from strata.streaming.tables import Layer
 from strata.streaming.jobs import start_append
 
 
-def upsert_stream(spark: SparkSession, name: str, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
+def upsert_stream(spark: SparkSession, name: str, updates: DataFrame, keys: Sequence[str], root: str | None = None) -> DataFrame:
     """Run an update-mode aggregate to completion, upserting each batch's
-    changed rows by ``keys``; return the final table."""
-    root = new_work_dir(spark, name)
-    table = SnapshotTable(spark, f"{root}/data", updates.schema)
-    table.initialise()
+    changed rows by ``keys``, the first of which is a time; return the final table."""
+    root = root or new_work_dir(spark, name)
+    table = KeyedTable(spark, f"{root}/data", updates.schema, by_day(keys[0]))
     (
         updates.writeStream.outputMode("update")
         .foreachBatch(lambda batch, batch_id: table.merge(batch, batch_id, replace_by_key(keys)))
@@ -142,5 +141,5 @@ def vendor_activity_sessions(spark: SparkSession, tables_dir: str, gap_minutes:
     bounded table, so they stay exact when a late message joins two sessions.
     """
     buckets = broker.activity_buckets(messages_source(tables_dir)(spark))
-    table = upsert_stream(spark, "sessions", buckets, ("partition_key", "bucket"))
+    table = upsert_stream(spark, "sessions", buckets, ("bucket", "partition_key"))
     return broker.sessions_from_buckets(table, gap_minutes)

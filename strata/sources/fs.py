@@ -39,14 +39,26 @@ def mkdirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
-def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create (or replace) a small text file."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file that readers see whole or not at all."""
     fs, p = _fs_and_path(spark, path)
-    out = fs.create(p, True)
+    unfinished = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p.getParent(), f"_{p.getName()}.part")
+    out = fs.create(unfinished, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    if not fs.rename(unfinished, p):
+        raise FileExistsError(path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, p = _fs_and_path(spark, path)
+    stream = fs.open(p)
+    try:
+        return str(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
 
 
 def delete(spark: SparkSession, path: str, recursive: bool = False) -> bool:

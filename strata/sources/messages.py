@@ -51,24 +51,41 @@ def broker_message_id(partition: Column, offset: Column) -> Column:
     return F.shiftleft(partition.cast("long"), 48) + offset
 
 
-def broker_stream(spark: SparkSession, fmt: str, options: dict[str, str]) -> DataFrame:
-    """Stream from a broker connector and rename its columns to message columns.
+def broker_messages(raw: DataFrame) -> DataFrame:
+    """Rows of a broker connector as messages: their place in the broker
+    (hub_partition, broker_offset), enqueued_at, partition_key, content_type and body.
 
-    For ``kafka``: ``partition`` and ``offset`` together become msg_id, since
-    offsets repeat across partitions; ``partition`` becomes hub_partition,
-    ``timestamp`` enqueued_at, ``key`` partition_key, ``value`` body, and the
-    ``content-type`` header content_type. Needs the connector jar on the
-    classpath; without it Spark raises when the stream starts.
+    Two shapes are known by their columns. Log brokers (``kafka``) send ``key``,
+    ``value``, ``partition``, ``offset`` and ``timestamp``, and perhaps
+    ``headers``. Event hubs send ``body``, ``partition`` and ``offset`` as text,
+    ``enqueuedTime`` and ``partitionKey``, and perhaps ``systemProperties``.
     """
-    raw = spark.readStream.format(fmt).options(**options).load()
-    if fmt != "kafka":
-        return raw
-    content_type = F.filter(F.col("headers"), lambda h: F.lower(h["key"]) == "content-type")
+    if "enqueuedTime" in raw.columns:
+        time, key, body = "enqueuedTime", "partitionKey", "body"
+        declared = F.col("systemProperties")["content-type"] if "systemProperties" in raw.columns else F.lit(None)
+    elif "value" in raw.columns:
+        time, key, body = "timestamp", "key", "value"
+        content_type = F.filter("headers", lambda h: F.lower(h["key"]) == "content-type")
+        declared = F.get(content_type, F.lit(0))["value"] if "headers" in raw.columns else F.lit(None)
+    else:
+        raise ValueError(f"not the columns of a known broker connector: {', '.join(raw.columns)}")
     return raw.select(
-        broker_message_id(F.col("partition"), F.col("offset")).alias("msg_id"),
-        F.col("partition").alias("hub_partition"),
-        F.col("timestamp").alias("enqueued_at"),
-        F.col("key").cast("string").alias("partition_key"),
-        F.element_at(content_type, 1)["value"].cast("string").alias("content_type"),
-        F.col("value").alias("body"),
+        F.col("partition").cast("int").alias("hub_partition"),
+        F.col("offset").cast("long").alias("broker_offset"),
+        F.col(time).cast("timestamp").alias("enqueued_at"),
+        F.col(key).cast("string").alias("partition_key"),
+        declared.cast("string").alias("content_type"),
+        F.col(body).cast("binary").alias("body"),
     )
+
+
+def broker_stream(spark: SparkSession, fmt: str, options: dict[str, str]) -> DataFrame:
+    """Stream from a broker connector with the message columns.
+
+    Partition and offset together become msg_id, since offsets repeat across
+    partitions. Needs the connector jar on the classpath; without it Spark
+    raises when the stream starts.
+    """
+    messages = broker_messages(spark.readStream.format(fmt).options(**options).load())
+    msg_id = broker_message_id(F.col("hub_partition"), F.col("broker_offset"))
+    return messages.select(msg_id.alias("msg_id"), *MESSAGE_SCHEMA.fieldNames()[1:])

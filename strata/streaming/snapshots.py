@@ -1,18 +1,18 @@
 """Tables replaced atomically by switching between immutable versions.
 
-Plain Parquet cannot take a complete-mode stream or an in-place update. A
-:class:`SnapshotTable` writes each new state of the table into a fresh
-version folder and only then makes it current, so a reader sees either the old
-or the new contents, never a mix. A version is named after the micro-batch
-that wrote it, which makes a replayed batch a no-op: its version is already
-committed.
+Plain Parquet cannot take a complete-mode stream. A :class:`SnapshotTable`
+writes each new state of the table into a fresh version folder and only then
+makes it current, so a reader sees either the old or the new contents, never
+a mix. A version is named after the micro-batch that wrote it. A batch that is
+run again after a crash writes its version again, and the new folder takes the
+place of the old one: the query has to run the batch in full, or its
+aggregation state would not be saved.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +27,21 @@ def batch_version(batch_id: int) -> str:
     return f"{batch_id:012d}"
 
 
+def committed_versions(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Versions in ``folder`` mapped to their subfolders, in commit order.
+
+    Of several attempts at one version the last finished one counts.
+    """
+    names = [n for n in fs.list_names(spark, folder) if _SEP in n]
+    return {n.split(_SEP, 1)[0]: n for n in names if fs.exists(spark, f"{folder}/{n}/_SUCCESS")}
+
+
+def new_attempt(spark: SparkSession, folder: str, version: str) -> str:
+    """A new subfolder for ``version`` that sorts after all earlier attempts at it."""
+    earlier = sum(n.startswith(version + _SEP) for n in fs.list_names(spark, folder))
+    return f"{version}{_SEP}{earlier:04d}-{uuid.uuid4().hex[:8]}"
+
+
 class SnapshotTable:
     """A folder of committed versions; the greatest version is the table.
 
@@ -56,47 +71,38 @@ class SnapshotTable:
     # -- discovery -----------------------------------------------------
     def committed(self) -> dict[str, str]:
         """Committed versions mapped to their folders."""
-        found: dict[str, str] = {}
-        for entry in fs.list_names(self.spark, self._versions_dir):
-            if _SEP not in entry:
-                continue
-            if fs.exists(self.spark, f"{self._versions_dir}/{entry}/_SUCCESS"):
-                found[entry.split(_SEP, 1)[0]] = entry
-        return found
-
-    def current_version(self, before: str | None = None) -> str | None:
-        versions = sorted(v for v in self.committed() if before is None or v < before)
-        return versions[-1] if versions else None
-
-    def location(self, version: str | None = None) -> str | None:
+        return committed_versions(self.spark, self._versions_dir)
+
+    def current_version(self) -> str | None:
+        return max(self.committed(), default=None)
+
+    def holds_batches(self) -> bool:
+        """True once a stream has written the table."""
+        return any(v[:1].isdigit() for v in self.committed())
+
+    def location(self) -> str | None:
         committed = self.committed()
-        v = version if version is not None else (max(committed) if committed else None)
-        return None if v is None else f"{self._versions_dir}/{committed[v]}"
-
-    def read(self, before: str | None = None, spark: SparkSession | None = None) -> DataFrame:
-        """The table's rows as of the latest committed version (or the latest
-        one before ``before``)."""
-        session = spark or self.spark
-        v = self.current_version(before)
-        if v is None:
-            return session.createDataFrame([], self.schema)
-        return session.read.schema(self.schema).parquet(self.location(v))
+        return f"{self._versions_dir}/{committed[max(committed)]}" if committed else None
+
+    def read(self) -> DataFrame:
+        """The table's rows as of the latest committed version."""
+        folder = self.location()
+        if folder is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(folder)
 
     # -- writes ----------------------------------------------------------
-    def _commit(self, rows: DataFrame, version: str) -> bool:
-        if version in self.committed():
-            return False
-        folder = f"{self._versions_dir}/{version}{_SEP}{uuid.uuid4().hex[:8]}"
+    def _commit(self, rows: DataFrame, version: str) -> None:
+        folder = f"{self._versions_dir}/{new_attempt(self.spark, self._versions_dir, version)}"
         typed = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
         typed.write.mode("errorifexists").partitionBy(*self.partition_by).parquet(folder)
         self._written.append(folder)
-        self._point_catalog(rows.sparkSession, folder)
+        self._point_catalog(rows.sparkSession)
         self._prune()
-        return True
 
-    def _point_catalog(self, session: SparkSession, folder: str) -> None:
+    def _point_catalog(self, session: SparkSession) -> None:
         if self.name and session.catalog.tableExists(self.name):
-            session.sql(f"ALTER TABLE {self.name} SET LOCATION '{folder}'")
+            session.sql(f"ALTER TABLE {self.name} SET LOCATION '{self.location()}'")
             session.catalog.refreshTable(self.name)
 
     def _prune(self) -> None:
@@ -115,48 +121,13 @@ class SnapshotTable:
     def overwrite(self, rows: DataFrame) -> str:
         """Replace the table by ``rows`` outside of any stream (a rerun of a
         batch job); returns the new version's folder."""
-        current = self.current_version()
-        version = "b" if current is None else current + "b"
-        self._commit(rows, version)
-        return self.location(version)
+        self._commit(rows, self.current_version() or "b")
+        return self.location()
 
-    def replace(self, rows: DataFrame, batch_id: int) -> bool:
+    def replace(self, rows: DataFrame, batch_id: int) -> None:
         """Make ``rows`` the whole table as of ``batch_id`` (complete mode)."""
-        return self._commit(rows, batch_version(batch_id))
-
-    def merge(self, changes: DataFrame, batch_id: int, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> bool:
-        """Fold a micro-batch's ``changes`` into the table.
-
-        ``combine(current, changes)`` returns the new table; ``current`` is the
-        latest version before this batch, so a replayed batch recomputes the
-        same result and is skipped once committed.
-        """
-        version = batch_version(batch_id)
-        if version in self.committed():
-            return False
-        current = self.read(before=version, spark=changes.sparkSession)
-        return self._commit(combine(current, changes), version)
+        self._commit(rows, batch_version(batch_id))
 
     def truncate(self) -> None:
         """Empty the table without touching any writer's state."""
-        current = self.current_version()
-        version = "" if current is None else current + ".e"
-        while version in self.committed():
-            version += ".e"
-        self._commit(self.spark.createDataFrame([], self.schema), version)
-
-
-def null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]):
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
-
-
-def replace_by_key(keys: Sequence[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """Upsert rule for rows that carry a key's full new value (update-mode
-    aggregates): changed keys replace their old rows, others are kept.
-    Null is a key value of its own."""
-
-    def combine(current: DataFrame, changes: DataFrame) -> DataFrame:
-        kept = current.join(changes, null_safe_on(current, changes, keys), "left_anti")
-        return kept.unionByName(changes.select(*current.columns))
-
-    return combine
+        self._commit(self.spark.createDataFrame([], self.schema), (self.current_version() or "") + ".e")

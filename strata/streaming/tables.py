@@ -7,13 +7,22 @@ complete rewrite per micro-batch is atomic. All three are registered in the
 session catalog under their layer names, so ``SELECT * FROM
 streaming_gold.Taxi`` works, and all live under one root together with the
 jobs' checkpoints.
+
+The root also keeps each table's definition, so any later session can work on
+the tables knowing nothing but the root. Rows are deleted by moving a point in
+time: files written up to it no longer count. No file is removed, so a delete
+is atomic, and any session may do it.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.operators.layers import BRONZE_SCHEMA, GOLD_SCHEMA, SILVER_SCHEMA
@@ -27,6 +36,24 @@ class Layer:
     table: str
     schema: T.StructType
     append: bool
+    #: Rows count if their file was written after this time (epoch milliseconds).
+    since: int = 0
+
+    def to_json(self) -> str:
+        fields = {"key": self.key, "table": self.table, "append": self.append, "since": self.since}
+        return json.dumps(fields | {"schema": self.schema.jsonValue()}, indent=1)
+
+    @staticmethod
+    def from_json(text: str) -> "Layer":
+        fields = json.loads(text)
+        return Layer(**fields | {"schema": T.StructType.fromJson(fields["schema"])})
+
+    def read_options(self) -> dict[str, str]:
+        options = {"ignoreMissingFiles": "true"} if self.append else {}
+        if self.since:
+            time = dt.datetime.fromtimestamp(self.since / 1000, dt.timezone.utc).replace(tzinfo=None)
+            options |= {"modifiedAfter": time.isoformat(timespec="milliseconds"), "timeZone": "UTC"}
+        return options
 
 
 # The three layer tables as the setup script declares them.
@@ -47,27 +74,29 @@ def ddl_columns(schema: T.StructType) -> str:
 
 
 class CheckpointMismatch(RuntimeError):
-    """An append stream would start on a table that already holds rows while
-    its checkpoint is new or missing; Spark's file sink would then silently
-    skip the batch ids it has already seen."""
+    """A stream would start on a table that already holds rows while its
+    checkpoint is new or missing. Its batch ids would start again at 0: Spark's
+    file sink silently skips ids it has seen, and gold's old versions would
+    outrank the new ones."""
 
 
 class LayerStore:
     """One storage root holding the layer tables and the jobs' checkpoints.
 
-    ``layers`` may name other tables (for example, per-tenant namespaces).
-    Deleting rows is limited to tables whose files this object's own jobs
-    wrote during this run.
+    ``layers`` names the tables to work on; a table that the root already holds
+    keeps its own definition. Without ``layers`` the store takes all tables of
+    the root, or the three standard ones if the root is new.
     """
 
-    def __init__(self, spark: SparkSession, root: str, layers: tuple[Layer, ...] = LAYERS):
+    def __init__(self, spark: SparkSession, root: str, layers: Sequence[Layer] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.layers = {layer.key: layer for layer in layers}
-        self._created_here = False
+        held = {key: self._held(key) for key in fs.list_names(spark, self._definitions())}
+        given = (list(held.values()) or LAYERS) if layers is None else layers
+        self.layers = {layer.key: held.get(layer.key, layer) for layer in given}
         self._gold = {
             layer.key: SnapshotTable(spark, self.table_path(layer.key), layer.schema, layer.table)
-            for layer in layers
+            for layer in self.layers.values()
             if not layer.append
         }
 
@@ -81,6 +110,21 @@ class LayerStore:
     def snapshot_table(self, key: str) -> SnapshotTable:
         return self._gold[key]
 
+    # -- definitions -----------------------------------------------------
+    def _definitions(self, key: str = "") -> str:
+        return f"{self.root}/_definitions/{key}".rstrip("/")
+
+    def _numbered(self, key: str) -> list[str]:
+        return [n for n in fs.list_names(self.spark, self._definitions(key)) if n[:1].isdigit()]
+
+    def _held(self, key: str) -> Layer:
+        return Layer.from_json(fs.read_text(self.spark, f"{self._definitions(key)}/{self._numbered(key)[-1]}"))
+
+    def _define(self, layer: Layer) -> None:
+        """Keep a definition under the next number; the last one holds."""
+        fs.write_text(self.spark, f"{self._definitions(layer.key)}/{len(self._numbered(layer.key)):06d}.json", layer.to_json())
+        self.layers[layer.key] = layer
+
     # -- setup -----------------------------------------------------------
     def create(self) -> "LayerStore":
         """Create schemas and tables if missing (idempotent).
@@ -92,21 +136,20 @@ class LayerStore:
             held = self._catalog_location(layer.table) if self.spark.catalog.tableExists(layer.table) else None
             if held is not None and not held.startswith(f"{self._qualified(self.root)}/"):
                 raise RuntimeError(f"{layer.table} already exists at {held}; choose other layer names or that root")
-        if not fs.exists(self.spark, self.root):
-            self._created_here = True
         for layer in self.layers.values():
+            if not self._numbered(layer.key):
+                self._define(layer)
             schema_name = layer.table.split(".")[0]
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema_name} LOCATION '{self.root}/{schema_name}'")
             if layer.append:
                 location = self.table_path(layer.key)
                 fs.mkdirs(self.spark, location)
-                options = "OPTIONS (ignoreMissingFiles 'true')"
             else:
                 location = self._gold[layer.key].initialise()
-                options = ""
+            options = ", ".join(f"{k} '{v}'" for k, v in layer.read_options().items())
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {layer.table} ({ddl_columns(layer.schema)}) "
-                f"USING parquet {options} LOCATION '{location}'"
+                f"USING parquet {f'OPTIONS ({options})' if options else ''} LOCATION '{location}'"
             )
             current = self._catalog_location(layer.table)
             if current is not None and current.rstrip("/") != self._qualified(location):
@@ -114,6 +157,26 @@ class LayerStore:
             self.spark.catalog.refreshTable(layer.table)
         return self
 
+    def set_up_again(self) -> "LayerStore":
+        """The setup script as a whole: create what is missing, keep what exists, empty all tables."""
+        self.create()
+        for key in self.layers:
+            self.delete_all_rows(key)
+        return self
+
+    def add_columns(self, key: str, columns: T.StructType) -> None:
+        """Widen an append table. Rows it already holds have null in the new columns.
+
+        Jobs that run keep the columns they started with and fill the new ones
+        after a restart from their checkpoint.
+        """
+        layer = self.layers[key]
+        known = {name.lower() for name in layer.schema.fieldNames()}
+        new = T.StructType([f for f in columns.fields if f.name.lower() not in known])
+        if new.fields:
+            self.spark.sql(f"ALTER TABLE {layer.table} ADD COLUMNS ({ddl_columns(new)})")
+            self._define(replace(layer, schema=T.StructType(layer.schema.fields + new.fields)))
+
     def _catalog_location(self, table: str) -> str | None:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").collect()
         return rows[0]["data_type"].rstrip("/") if rows else None
@@ -135,11 +198,7 @@ class LayerStore:
         layer = self.layers[key]
         if not layer.append:
             return self._gold[key].read()
-        return (
-            self.spark.read.schema(layer.schema)
-            .option("ignoreMissingFiles", "true")
-            .parquet(self.table_path(key))
-        )
+        return self.spark.read.schema(layer.schema).options(**layer.read_options()).parquet(self.table_path(key))
 
     def scan_table(self, key: str) -> DataFrame:
         """The same rows through the catalog name (``SELECT * FROM ...``)."""
@@ -147,11 +206,39 @@ class LayerStore:
         self.spark.catalog.refreshTable(table)
         return self.spark.sql(f"SELECT * FROM {table}")
 
+    def stream(self, key: str, job: str, max_files_per_trigger: int | None = None) -> DataFrame:
+        """An append table read as a stream by ``job``: existing rows first, then each append.
+
+        Rows deleted before the job's first start are not part of its input.
+        Later deletes retract nothing: the job still gets rows it had not read
+        yet. Files that someone removed are skipped instead of failing the stream.
+        """
+        layer = self.layers[key]
+        reader = self.spark.readStream.schema(layer.schema).option("ignoreMissingFiles", "true")
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+        rows = reader.parquet(self.table_path(key))
+        since = self._first_file(key, job)
+        if since:
+            rows = rows.where(F.unix_millis("_metadata.file_modification_time") > since)
+        return rows
+
+    def _first_file(self, key: str, job: str) -> int:
+        """The table's last delete before the job first started, kept for its restarts."""
+        note = f"{self.root}/_readers/{job}-{key}"
+        if fs.exists(self.spark, note):
+            return int(fs.read_text(self.spark, note))
+        since = 0 if self.checkpoint_started(job) else self.layers[key].since
+        if since:
+            fs.write_text(self.spark, note, str(since))
+        return since
+
     # -- guards and deletes ----------------------------------------------
     def table_has_rows(self, key: str) -> bool:
+        """True once a job has written the table, deleted rows included."""
         layer = self.layers[key]
         if not layer.append:
-            return self._gold[key].current_version() not in (None, "")
+            return self._gold[key].holds_batches()
         folder = self.table_path(key)
         committed_batches = [n for n in fs.list_names(self.spark, f"{folder}/_spark_metadata") if n[:1].isdigit()]
         return bool(committed_batches) or any(n.startswith("part-") for n in fs.list_names(self.spark, folder))
@@ -161,34 +248,33 @@ class LayerStore:
         not committed is finished by the restart."""
         return any(n.isdigit() for n in fs.list_names(self.spark, f"{self.checkpoint_path(job)}/offsets"))
 
-    def guard_append(self, key: str, job: str) -> None:
-        """Refuse to start an append job whose table has rows but whose
+    def guard_checkpoint(self, key: str, job: str) -> None:
+        """Refuse to start a job whose table was written before but whose
         checkpoint is new or missing."""
-        if self.layers[key].append and self.table_has_rows(key) and not self.checkpoint_started(job):
+        if self.table_has_rows(key) and not self.checkpoint_started(job):
             raise CheckpointMismatch(
                 f"{self.layers[key].table} already holds rows but checkpoint {self.checkpoint_path(job)} "
                 "is new or missing; restore the checkpoint or write to a new root"
             )
 
     def delete_all_rows(self, key: str) -> None:
-        """Remove every row of a layer table; keep the table, its log and the
+        """Delete every row of a layer table; keep the table, its log and the
         jobs' checkpoints and state.
 
-        Running streams continue: downstream jobs have already consumed the
-        removed rows and receive no retractions, and the gold state keeps
-        counting them. On Parquet this removes the committed data files, is
-        not atomic, and makes a lagging reader skip rows it had not yet read;
-        it is therefore allowed only on a root this object created in this
-        run. On a transactional table format use ``DELETE FROM`` instead.
+        Works from any session and while streams run. Downstream jobs receive
+        no retractions, and the gold state keeps counting the deleted rows.
+        The files stay until the storage is cleaned up.
         """
         layer = self.layers[key]
         if not layer.append:
             self._gold[key].truncate()
             return
-        if not self._created_here:
-            raise PermissionError("rows can only be deleted from layer tables created by this store in this run")
-        folder = self.table_path(key)
-        for name in fs.list_names(self.spark, folder):
-            if name.startswith("part-"):
-                fs.delete(self.spark, f"{folder}/{name}")
-        self.spark.catalog.refreshTable(layer.table)
+        # Batches follow one another, so all later files are newer than these.
+        newest = self.scan(key).select(F.unix_millis(F.max("_metadata.file_modification_time"))).first()[0]
+        if newest is None:
+            return
+        self._define(replace(layer, since=newest))
+        if self.spark.catalog.tableExists(layer.table):
+            options = ", ".join(f"'{k}' = '{v}'" for k, v in self.layers[key].read_options().items())
+            self.spark.sql(f"ALTER TABLE {layer.table} SET SERDEPROPERTIES ({options})")
+            self.spark.catalog.refreshTable(layer.table)

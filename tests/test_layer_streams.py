@@ -3,13 +3,14 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from strata.operators.broker import message_rate
 from strata.operators.layers import bronze_rows, silver_rows, vendor_totals
 from strata.plans import layers, windows
 from strata.session import new_work_dir
 from strata.sources import fs
 from strata.sources.messages import MESSAGE_SCHEMA, broker_message_id, message_stream
 from strata.sources.tables import read_messages
-from strata.streaming.jobs import LayerPipeline, start_bronze
+from strata.streaming.jobs import LayerPipeline, start_append, start_bronze
 from strata.streaming.tables import BRONZE, GOLD, LAYERS, SILVER, CheckpointMismatch, LayerStore, private_layers
 
 # Two batches of trip messages made up for these tests: ordinary trips, a
@@ -153,6 +154,59 @@ def test_ingestion_stamp_is_batch_constant(spark):
     assert stamped.select(F.count_distinct("ingestion_Date")).first()[0] == 1
 
 
+def forget_last_commit(spark, checkpoint):
+    """As after a crash between writing a batch and committing it."""
+    last = max((n for n in fs.list_names(spark, f"{checkpoint}/commits") if n.isdigit()), key=int)
+    assert fs.delete(spark, f"{checkpoint}/commits/{last}")
+
+
+def test_gold_restarts_after_a_crash_before_its_commit(spark, setup):
+    store, landing, source = setup
+    land(spark, landing, "b1", BATCH_1)
+    store.create()
+    LayerPipeline(store, source).run_available()
+    forget_last_commit(spark, store.checkpoint_path("gold"))
+    LayerPipeline(LayerStore(spark, store.root), source).run_available()
+    assert gold_map(store) == GOLD_AFTER_1
+    land(spark, landing, "b2", BATCH_2, first_id=100)
+    LayerPipeline(store, source).run_available()
+    forget_last_commit(spark, store.checkpoint_path("gold"))
+    LayerPipeline(LayerStore(spark, store.root), source).run_available()
+    assert gold_map(store) == GOLD_AFTER_2
+
+
+def test_a_lost_gold_checkpoint_is_refused(spark, setup):
+    store, landing, source = setup
+    land(spark, landing, "b1", BATCH_1)
+    LayerPipeline(store, source).run_available()
+    assert fs.delete(spark, store.checkpoint_path("gold"), recursive=True)
+    with pytest.raises(CheckpointMismatch, match="gold"):
+        LayerPipeline(store, source).run_available()
+
+
+def test_upserting_stream_restarts_after_a_crash_before_its_commit(spark, setup):
+    _, landing, source = setup
+    root = new_work_dir(spark, "test-rate")
+
+    def rates():
+        table = windows.upsert_stream(spark, "rate", message_rate(source(spark)), ("minute_start", "hub_partition"), root)
+        return [tuple(r)[1:] for r in table.collect()]
+
+    land(spark, landing, "b1", BATCH_1)
+    assert rates() == [(0, 5)]
+    forget_last_commit(spark, f"{root}/_checkpoints/rate")
+    assert rates() == [(0, 5)]
+    land(spark, landing, "b2", BATCH_2, first_id=100)
+    assert rates() == [(0, 8)]
+
+
+def test_rows_without_a_table_column_are_refused(spark, setup):
+    store, _, source = setup
+    store.create()
+    with pytest.raises(ValueError, match="fareAmount"):
+        start_append(store, bronze_rows(source(spark)).drop("fareAmount"), BRONZE.key, "bronze")
+
+
 def test_restart_after_a_crash_before_the_first_commit(spark, setup):
     store, landing, source = setup
     land(spark, landing, "b1", BATCH_1)
