@@ -11,15 +11,16 @@ from __future__ import annotations
 
 import hashlib
 import time
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.measures import checked_int32, round2
-from strata.functions.payload import PAYLOAD_FIELDS
+from strata.functions.payload import PAYLOAD_FIELDS, decode_body
 from strata.functions.times import utc_date
-from strata.operators import quality, trips
+from strata.operators import packed, quality, trips
 from strata.operators.layers import (
     BRONZE_SCHEMA,
     SILVER_SCHEMA,
@@ -29,13 +30,14 @@ from strata.operators.layers import (
     parse_messages,
     silver_rows,
     vendor_partials,
+    vendor_totals,
 )
 from strata.session import checkpoint_root, new_work_dir
 from strata.sources.messages import MESSAGE_SCHEMA, message_stream
 from strata.sources import fs
 from strata.sources.tables import read_messages, read_taxi_zones, read_trip_records
 from strata.streaming.jobs import LayerPipeline, start_append, start_bronze, start_gold, start_silver
-from strata.streaming.shared import state_on_disk
+from strata.streaming.shared import SharedTable, state_on_disk
 from strata.streaming.snapshots import SnapshotTable
 from strata.streaming.tables import BRONZE, GOLD, LAYERS, SILVER, Layer, LayerStore, private_layers
 from strata.streaming.upserts import KeyedTable, by_hash
@@ -121,23 +123,45 @@ def read_gold_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- operating the layers --------------------------------------------------------
 
 
-def stream_preview(spark: SparkSession, tables_dir: str, rows: int = 20) -> DataFrame:
-    """A bounded sample of the bronze stream, kept in memory; no layer table or
-    layer checkpoint is touched."""
-    root = new_work_dir(spark, "preview")
+def preview(rows: DataFrame, limit: int = 20, mode: str = "append") -> DataFrame:
+    """At most ``limit`` rows of a stream, kept in memory, for a look at what it
+    produces; no layer table or layer checkpoint is touched.
+
+    ``mode`` is "complete" for running totals: the sample is then taken of the
+    totals over everything available.
+    """
+    root = new_work_dir(rows.sparkSession, "preview")
     name = "preview_" + root.rsplit("-", 1)[-1]
     query = (
-        bronze_rows(messages_source(tables_dir)(spark))
-        .limit(rows)
+        rows.limit(limit)
         .writeStream.format("memory")
         .queryName(name)
-        .outputMode("append")
+        .outputMode(mode)
         .option("checkpointLocation", f"{root}/_checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return spark.table(name)
+    return rows.sparkSession.table(name)
+
+
+def stream_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A bounded sample of the rows that the bronze stream produces."""
+    return preview(bronze_rows(messages_source(tables_dir)(spark)))
+
+
+def stage_previews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bounded samples of raw messages, decoded bodies, silver rows and gold totals in one table."""
+    messages = messages_source(tables_dir)(spark)
+    silver = silver_rows(bronze_rows(messages))
+    samples = {
+        "raw": preview(messages.select("msg_id", "body")),
+        "decoded": preview(messages.select("msg_id", decode_body("body").alias("body_text"))),
+        "silver": preview(silver.drop("ingestion_Date")),
+        "gold": preview(vendor_totals(silver).drop("ingestion_Date"), mode="complete"),
+    }
+    stages = [rows.select(F.lit(stage).alias("stage"), "*") for stage, rows in samples.items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), stages)
 
 
 def checkpoint_guard(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -254,6 +278,30 @@ def silver_with_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.scan(SILVER_ZONED.key)
 
 
+def add_packed_trips(spark: SparkSession, messages, root: str) -> SharedTable:
+    """Bring a bronze table up to date from two streams: every message's own row,
+    and the trips that packed messages carry besides.
+
+    ``messages`` gives the message stream of a session. Each stream has its own
+    checkpoint under ``root``, so running the job again adds only what is new.
+    """
+    table = SharedTable(spark, root, f"streaming_bronze.Trips_{root.rsplit('-', 1)[-1]}", packed.PACKED_SCHEMA, ("messages", "packed")).create()
+    own = parse_messages(messages(spark), BRONZE_SCHEMA.fieldNames(), keep=("msg_id",)).withColumn("part", F.lit(None).cast("int"))
+    running = [
+        table.start("messages", own, available_now=True),
+        table.start("packed", packed.packed_trips(messages(spark)), available_now=True),
+    ]
+    for query in running:
+        query.awaitTermination()
+    return table
+
+
+def recover_packed_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips that bronze would lose because one message packs several, as added to the bronze table."""
+    table = add_packed_trips(spark, messages_source(tables_dir), new_work_dir(spark, "packed"))
+    return table.scan().where(F.col("part").isNotNull())
+
+
 # -- upserted gold ---------------------------------------------------------------
 
 VENDOR_STATE_SCHEMA = T.StructType(

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.payload import PAYLOAD_SCHEMA
-from strata.operators import broker, quality, records, sketches, trips
+from strata.operators import broker, fleets, quality, records, sketches, trips
 from strata.operators.joins import lookup_join
 from strata.operators.layers import full_payload_rows, parse_messages, silver_rows, vendor_totals
 from strata.sources.tables import (
@@ -229,6 +229,29 @@ def passenger_count_histogram(spark: SparkSession, tables_dir: str) -> DataFrame
     return records.passenger_count_histogram(read_trip_records(spark, tables_dir))
 
 
+def fleet_peak_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per licensed fleet, the most trips under way at one moment against its licensed vehicles."""
+    return fleets.peak_usage(read_trip_records(spark, tables_dir), read_vendor_registry(spark, tables_dir))
+
+
+# Independent SQL (DuckDB): for every pickup, the trips under way at that moment.
+FLEET_PEAK_USAGE_SQL = """
+WITH trips AS (
+  SELECT vendorID, tpepPickupDateTime AS s, tpepDropoffDateTime AS e
+  FROM (SELECT DISTINCT * FROM trip_records)
+  WHERE s >= -62135596800000 AND s < 253402300800000 AND e >= -62135596800000 AND e < 253402300800000 AND e > s
+), moments AS (
+  SELECT vendorID, moment, sum(sum(d)) OVER (PARTITION BY vendorID ORDER BY moment) AS level
+  FROM (SELECT vendorID, s AS moment, 1 AS d FROM trips UNION ALL SELECT vendorID, e, -1 FROM trips)
+  GROUP BY vendorID, moment
+)
+SELECT r.vendor_id, r.fleet_size, CAST(coalesce(max(level), 0) AS BIGINT) AS peak_trips,
+       make_timestamp(arg_min(moment, (-level, moment)) * 1000) AS peak_at, coalesce(max(level), 0) > r.fleet_size AS over_licence
+FROM vendor_registry r LEFT JOIN moments m ON m.vendorID = r.vendor_id
+GROUP BY r.vendor_id, r.fleet_size
+"""
+
+
 def vendor_totals_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold vendor totals with the registry's trading name and fleet size."""
     gold = vendor_totals(silver_rows(read_trip_records(spark, tables_dir)))

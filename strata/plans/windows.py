@@ -79,12 +79,16 @@ WATERMARKED = Layer(
 )
 
 
-def watermarked_hourly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hourly per-vendor totals by pickup time, each window closed two hours
-    after the latest pickup seen and appended once; trips arriving after
-    their window closed are dropped. State holds only open windows."""
-    store = new_store(spark, "hourly-watermarked", (WATERMARKED,))
-    trips = _trips(spark, tables_dir, ("vendorID", "tpepPickupDateTime", "totalAmount")).select(
+def append_closed_hours(messages: DataFrame) -> DataFrame:
+    """Hourly per-vendor totals over a message stream, each window closed two
+    hours after the latest pickup seen and appended once.
+
+    Trips of a micro-batch that begins after their window closed are dropped.
+    State holds only open windows. Windows still open when the stream is
+    drained stay in its state.
+    """
+    store = new_store(messages.sparkSession, "hourly-watermarked", (WATERMARKED,))
+    trips = parse_messages(messages, ("vendorID", "tpepPickupDateTime", "totalAmount")).select(
         "vendorID", epoch_ms_to_timestamp(F.col("tpepPickupDateTime")).alias("pickup_ts"), "totalAmount"
     )
     closed = (

@@ -39,17 +39,24 @@ def mkdirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
+def rename(spark: SparkSession, path: str, new: str) -> None:
+    """Move a file or folder to a new place in one step."""
+    fs, p = _fs_and_path(spark, path)
+    if not fs.rename(p, _fs_and_path(spark, new)[1]):
+        raise FileExistsError(new)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file that readers see whole or not at all."""
-    fs, p = _fs_and_path(spark, path)
-    unfinished = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p.getParent(), f"_{p.getName()}.part")
-    out = fs.create(unfinished, True)
+    folder, _, name = path.rpartition("/")
+    unfinished = f"{folder}/_{name}.part"
+    fs, p = _fs_and_path(spark, unfinished)
+    out = fs.create(p, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if not fs.rename(unfinished, p):
-        raise FileExistsError(path)
+    rename(spark, unfinished, path)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

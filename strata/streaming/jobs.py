@@ -183,8 +183,8 @@ class LayerPipeline:
 
     ``intake`` limits what silver and gold take per micro-batch. How much
     bronze takes is an option of its source, such as files or offsets per
-    trigger. ``batches`` holds what each layer reported of its micro-batches
-    in ``run_available``.
+    trigger. ``batches`` holds what each layer reported of its micro-batches,
+    by batch id, as of the last drain or bounded run.
     """
 
     def __init__(self, store: LayerStore, source: MessageSource, interval: str | None = None, intake: Intake | None = None):
@@ -193,7 +193,7 @@ class LayerPipeline:
         self.interval = interval
         self.intake = intake
         self.queries: list[StreamingQuery] = []
-        self.batches: dict[str, list[MicroBatch]] = {key: [] for key in (BRONZE.key, SILVER.key, GOLD.key)}
+        self.batches: dict[str, dict[int, MicroBatch]] = {key: {} for key in (BRONZE.key, SILVER.key, GOLD.key)}
 
     def start(self) -> "LayerPipeline":
         self.store.create()
@@ -206,8 +206,9 @@ class LayerPipeline:
         return self
 
     def drain(self) -> "LayerPipeline":
-        for q in self.queries:
+        for q, seen in zip(self.queries, self.batches.values()):
             q.processAllAvailable()
+            seen |= micro_batches(q)
         return self
 
     def stop(self) -> None:
@@ -221,9 +222,9 @@ class LayerPipeline:
     def run_available(self) -> "LayerPipeline":
         self.store.create()
         options = {"available_now": True, "intake": self.intake}
-        self.batches[BRONZE.key] += run_to_end(start_bronze(self.store, self.source, **options)).values()
-        self.batches[SILVER.key] += run_to_end(start_silver(self.store, **options)).values()
-        self.batches[GOLD.key] += run_to_end(start_gold(self.store, **options)).values()
+        self.batches[BRONZE.key] |= run_to_end(start_bronze(self.store, self.source, **options))
+        self.batches[SILVER.key] |= run_to_end(start_silver(self.store, **options))
+        self.batches[GOLD.key] |= run_to_end(start_gold(self.store, **options))
         return self
 
     def gold(self) -> DataFrame:

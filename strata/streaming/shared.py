@@ -68,6 +68,12 @@ class SharedTable:
         """All writers' rows as a batch."""
         return reduce(DataFrame.unionByName, [self.store.scan(w) for w in self.writers])
 
+    def scan_table(self) -> DataFrame:
+        """The same rows through the catalog name, newly landed files included."""
+        for writer in self.writers:
+            self.store.spark.catalog.refreshTable(self.store.layers[writer].table)
+        return self.store.spark.table(self.table)
+
     def stream(self, job: str) -> DataFrame:
         """All writers' rows as a stream for ``job``."""
         return reduce(DataFrame.unionByName, [self.store.stream(w, job) for w in self.writers])

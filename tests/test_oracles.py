@@ -22,6 +22,7 @@ CASES = [
     (reports.vendor_daily_rank, reports.VENDOR_DAILY_RANK_SQL),
     (reports.vendor_cumulative_revenue, reports.VENDOR_CUMULATIVE_REVENUE_SQL),
     (reports.vendor_totals_enriched, reports.VENDOR_TOTALS_ENRICHED_SQL),
+    (reports.fleet_peak_usage, reports.FLEET_PEAK_USAGE_SQL),
     (layers.gold_vendor_totals, layers.GOLD_VENDOR_TOTALS_SQL),
 ]
 
