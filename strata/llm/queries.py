@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, decontamination, ngram_model, pii, quality_model, quality_rules, repeats, simhash, warc
+from strata.llm import bpe, decontamination, ngram_model, pii, quality_model, quality_rules, repeats, sharding, simhash, vector_codes, warc
 from strata.session import new_work_dir
 from strata.sources.tables import read_table
 
@@ -99,3 +99,21 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
     scored = ngram_model.score_texts(read_table(spark, tables_dir, "documents"), ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def curve_ordered_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents in 40 shards, each compact in source, language and size."""
+    text = F.coalesce("text", F.lit(""))
+    docs = read_table(spark, tables_dir, "documents").select(
+        "doc_id", "source", "lang", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32")
+    )
+    placed = sharding.curve_shards(docs, ["source", "lang", "size"], 40, within=["size", "text_crc32", "doc_id"])
+    law, grown = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
+
+
+def vector_part_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding as sixteen codebook numbers, with the error that this leaves."""
+    coded, books = vector_codes.compress(read_table(spark, tables_dir, "embeddings"), "vec_id", "embedding", "label")
+    digest = F.lit(vector_codes.codebook_digest(books)).alias("codebooks_sha256")
+    return vector_codes.with_label_errors(coded).select(F.col("id").alias("vec_id"), "code", "error", "label_error", digest)
