@@ -5,7 +5,7 @@ their own, and the groups' roots form the tree above, whose root stands for the
 whole table. Whoever holds the root can check a copy of any single row: its
 hash, folded with the hashes of its siblings on every level, must give the root.
 
-Three nodes make one on the next level, and the nodes are stored three levels at
+Three nodes make one on the next level, and the nodes are stored six levels at
 a time: a row per node with its siblings on these levels, and a link to the node
 that the levels end in. A recursive query follows the links from every leaf to
 the root.
@@ -15,16 +15,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.ranks import ranked
-from strata.operators.joins import lookup_join
+from strata.operators.joins import BROADCAST_MAX_ROWS, lookup_join
 from strata.session import new_work_dir
 
 #: Nodes that make one on the next level, levels per stored row, and so nodes per stored block.
 RUN = 3
-LEVELS = 3
+LEVELS = 6
 BLOCK = RUN**LEVELS
 
 #: The number of the tree above the groups; theirs count from 0.
@@ -45,7 +45,7 @@ def _parents(hashes: Column) -> Column:
 
 
 def _link(nodes: DataFrame, step: int) -> DataFrame:
-    """Rows to store for ``nodes``: their siblings on the next three levels (fewer at a
+    """Rows to store for ``nodes``: their siblings on the next six levels (fewer at a
     tree's end) and the node that these levels end in.
 
     ``nodes`` holds tree, place, size (the tree's nodes on this level), hash and carried.
@@ -83,14 +83,15 @@ def _link(nodes: DataFrame, step: int) -> DataFrame:
     )
 
 
-def _grow(leaves: DataFrame, largest: int, folder: str) -> DataFrame:
-    """Store whole trees over their leaves, one table per step; returns the trees' roots."""
-    spark, nodes, step = leaves.sparkSession, leaves, 0
+def _grow(leaves: DataFrame, largest: int, folder: str) -> list[str]:
+    """Store whole trees over their leaves; returns the table of every step."""
+    spark, nodes, steps = leaves.sparkSession, leaves, []
     while True:
-        _link(nodes, step).write.parquet(f"{folder}/step-{step}")
-        firsts = spark.read.parquet(f"{folder}/step-{step}").where(F.col("place") % BLOCK == 0)
+        steps.append(f"{folder}/step-{len(steps)}")
+        _link(nodes, len(steps) - 1).write.parquet(steps[-1])
         if largest <= BLOCK:
-            break
+            return steps
+        firsts = spark.read.parquet(steps[-1]).where(F.col("place") % BLOCK == 0)
         nodes = firsts.where(F.col("size") > BLOCK).select(
             "tree",
             F.floor(F.col("place") / BLOCK).alias("place"),
@@ -98,8 +99,12 @@ def _grow(leaves: DataFrame, largest: int, folder: str) -> DataFrame:
             F.col("up_hash").alias("hash"),
             F.lit(None).cast(leaves.schema["carried"].dataType).alias("carried"),
         )
-        largest, step = -(-largest // BLOCK), step + 1
-    return spark.read.parquet(f"{folder}/step-*").where((F.col("size") <= BLOCK) & (F.col("place") == 0))
+        largest = -(-largest // BLOCK)
+
+
+def _roots(spark: SparkSession, steps: list[str]) -> DataFrame:
+    """The last stored node of each tree; ``up_hash`` is the tree's root."""
+    return spark.read.parquet(*steps).where((F.col("size") <= BLOCK) & (F.col("place") == 0))
 
 
 @dataclass(frozen=True)
@@ -129,30 +134,35 @@ def build(rows: DataFrame, leaf: Column, group: str, order: str, carry: dict[str
     numbered = groups.select(F.col("group").alias("tree_group"), "first", "size", F.col("place").alias("tree"))
     leaves = lookup_join(placed, numbered, F.col("group").eqNullSafe(F.col("tree_group")), "inner")
     largest = groups.agg(F.max("size")).first()[0]
-    subroots = _grow(leaves.select("tree", (F.col("place") - F.col("first")).alias("place"), "size", "hash", "carried"), largest, f"{folder}/groups")
-    nothing = F.lit(None).cast(small.schema["carried"].dataType).alias("carried")
-    top = subroots.select(F.lit(TOP).cast("long").alias("tree"), F.col("tree").alias("place"), F.lit(trees).cast("long").alias("size"), F.col("up_hash").alias("hash"), nothing)
-    root = _grow(top, trees, f"{folder}/top").first().up_hash
-    stored = spark.read.parquet(f"{folder}/groups/step-*", f"{folder}/top/step-*")
-    is_leaf = (F.col("tree") != TOP) & (F.col("step") == 0)
-    return Manifest(spark.read.parquet(f"{folder}/groups/step-0"), stored.where(~is_leaf).drop("carried"), root)
+    counted = leaves.select("tree", (F.col("place") - F.col("first")).alias("place"), "size", "hash", "carried")
+    steps = _grow(counted, largest, f"{folder}/groups")
+    above = _roots(spark, steps).select(
+        F.lit(TOP).cast("long").alias("tree"),
+        F.col("tree").alias("place"),
+        F.lit(trees).cast("long").alias("size"),
+        F.col("up_hash").alias("hash"),
+        F.lit(None).cast(small.schema["carried"].dataType).alias("carried"),
+    )
+    top = _grow(above, trees, f"{folder}/top")
+    return Manifest(spark.read.parquet(steps[0]), spark.read.parquet(*steps[1:], *top), _roots(spark, top).first().up_hash)
 
 
 # Every row starts at its leaf and follows the links. It gathers the siblings it
 # passes and folds the hash presented for it with them.
 _CLIMB = """
 WITH RECURSIVE climb AS (
-  SELECT carried, hash AS leaf, CAST(NULL AS STRING) AS subroot, up_tree, up_step, up_place,
-         aggregate(siblings, {presented}, (h, s) -> sha2(concat(lower(hex(s.left)), h, lower(hex(s.right))), 256)) AS folded,
+  SELECT kept, unhex(hash) AS leaf, CAST(NULL AS BINARY) AS subroot, up_tree, up_step, up_place,
+         aggregate(siblings, unhex(presented), (h, s) -> unhex(sha2(concat_ws('', lower(hex(s.left)), lower(hex(h)), lower(hex(s.right))), 256))) AS folded,
          aggregate(siblings, X'', (p, s) -> concat(p, s.left, s.right)) AS passed
   FROM {leaves}
   UNION ALL
-  SELECT c.carried, c.leaf, coalesce(c.subroot, CASE WHEN n.tree = {top} THEN n.hash END), n.up_tree, n.up_step, n.up_place,
-         aggregate(n.siblings, c.folded, (h, s) -> sha2(concat(lower(hex(s.left)), h, lower(hex(s.right))), 256)),
+  SELECT c.kept, c.leaf, coalesce(c.subroot, CASE WHEN n.tree = {top} THEN unhex(n.hash) END), n.up_tree, n.up_step, n.up_place,
+         aggregate(n.siblings, c.folded, (h, s) -> unhex(sha2(concat_ws('', lower(hex(s.left)), lower(hex(h)), lower(hex(s.right))), 256))),
          aggregate(n.siblings, c.passed, (p, s) -> concat(p, s.left, s.right))
   FROM climb c JOIN {nodes} n ON c.up_tree = n.tree AND c.up_step = n.step AND c.up_place = n.place
 )
-SELECT carried, leaf, subroot, folded AS folded_root, sha2(lower(hex(passed)), 256) AS proof_sha256
+SELECT kept, lower(hex(leaf)) AS leaf, lower(hex(subroot)) AS subroot, lower(hex(folded)) AS folded_root,
+       sha2(lower(hex(passed)), 256) AS proof_sha256
 FROM climb WHERE up_tree IS NULL LIMIT ALL
 """
 
@@ -160,17 +170,22 @@ FROM climb WHERE up_tree IS NULL LIMIT ALL
 def check(manifest: Manifest, presented: str) -> DataFrame:
     """Check the hash presented for every row against the root.
 
-    ``presented`` names a carried column. Returns what the leaves carry, and leaf,
+    ``presented`` names a carried column. Returns what else the leaves carry, and leaf,
     subroot (of the row's group), root, proof_sha256 (of all siblings in order),
     folded_root and verified.
     """
     spark = manifest.leaves.sparkSession
+    kept = [f"carried.{name}" for name in manifest.leaves.schema["carried"].dataType.names if name != presented]
     if manifest.root is None:
-        fields = "leaf string, subroot string, root string, proof_sha256 string, folded_root string, verified boolean"
-        carried = manifest.leaves.select("carried.*")
-        return carried.select("*", *[F.lit(None).cast(f.split()[1]).alias(f.split()[0]) for f in fields.split(", ")])
-    climbed = spark.sql(_CLIMB, leaves=manifest.leaves, nodes=manifest.nodes, presented=F.col(f"carried.{presented}"), top=TOP)
-    root = F.lit(manifest.root)
-    return climbed.select(
-        "carried.*", "leaf", "subroot", root.alias("root"), "proof_sha256", "folded_root", (F.col("folded_root") == root).alias("verified")
+        columns = ("leaf", "subroot", "root", "proof_sha256", "folded_root")
+        nothing = [F.lit(None).cast("string").alias(c) for c in columns]
+        return manifest.leaves.select(*kept, *nothing, F.lit(None).cast("boolean").alias("verified"))
+    leaves = manifest.leaves.select(
+        F.struct(*kept).alias("kept"), F.col(f"carried.{presented}").alias("presented"), "hash", "siblings", "up_tree", "up_step", "up_place"
     )
+    nodes = manifest.nodes.select("tree", "step", "place", "hash", "siblings", "up_tree", "up_step", "up_place")
+    # A block of leaves has one node above it.
+    if nodes.count() <= BROADCAST_MAX_ROWS:
+        nodes = F.broadcast(nodes)
+    climbed, root = spark.sql(_CLIMB, leaves=leaves, nodes=nodes, top=TOP), F.lit(manifest.root)
+    return climbed.select("kept.*", "leaf", "subroot", root.alias("root"), "proof_sha256", "folded_root", (F.col("folded_root") == root).alias("verified"))
