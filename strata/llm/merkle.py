@@ -54,7 +54,8 @@ def _link(nodes: DataFrame, step: int) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("place", "hash", "carried"))).alias("members")
     )
     size = F.col("size")
-    levels = F.when(size <= 1, 0).when(size <= RUN, 1).when(size <= RUN**2, 2).otherwise(LEVELS)
+    # A tree ends on the first level with a single node.
+    levels = F.coalesce(*[F.when(size <= RUN**level, level) for level in range(LEVELS)], F.lit(LEVELS))
     grown = blocks.withColumn("levels", levels).withColumn("h0", F.col("members.hash"))
     for level in range(1, LEVELS + 1):
         grown = grown.withColumn(f"h{level}", F.when(F.col("levels") >= level, _parents(F.col(f"h{level - 1}"))))
