@@ -12,7 +12,8 @@ No labels are needed. Candidates in the spans above teach the trees what is
 personal, and dates, order numbers, hyphenated phrases and the like what is not;
 uncertain ones teach nothing. In half of the copies the context is blanked, so
 that format alone must do. The trees learn from at most ``10 * SAMPLE_DOCUMENTS``
-distinct candidates, chosen by hash. The threshold is the lowest with which all
+distinct candidates, chosen by hash; from fewer than 20 nothing is learned, and
+only the spans above are found. The threshold is the lowest with which all
 candidates of certain nature, judged without context, reach ``PRECISION``.
 
 Offsets are code points, ends exclusive. A null text counts as empty.
@@ -22,8 +23,9 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left, bisect_right
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -48,10 +50,10 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 # Loose candidates: digit groups, codes of letters and digits, spelled-out addresses.
 DIGIT_GROUPS = re.compile(r"\+?\(?[0-9](?:[ ().-]{0,2}[0-9]){6,}")
-CODE = re.compile(r"(?<![A-Za-z0-9_/+-])(?=[A-Za-z_/+-]{0,200}[0-9])[A-Za-z0-9_/+-]{12,}+={0,2}|(?<![A-Za-z0-9])[A-Z0-9]{16,}+")
+CODE = re.compile(r"(?<![A-Za-z0-9_/+-])(?=[A-Za-z_/+-]*+[0-9])[A-Za-z0-9_/+-]{12,}+={0,2}|(?<![A-Za-z0-9])[A-Z0-9]{16,}+")
 SPELLED_EMAIL = re.compile(r"\b[A-Za-z0-9._%+-]{1,64} ?[(\[{]at[)\]}] ?[A-Za-z0-9-]+(?: ?(?:\.|[(\[{]dot[)\]}]) ?[A-Za-z0-9-]+)+", re.I)
 SECRET_CUE = re.compile(r"(?:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)\"?'? ?[:=] ?[\"']?$", re.I)
-SECRET_VALUE = re.compile(r" {0,3}(?:\"([^\"\n]{1,200})\"|'([^'\n]{1,200})'|[\"']?((?:(?![&,;]\w{1,40}[=:])[^\s\"']){1,200}))")
+SECRET_VALUE = re.compile(r" {0,3}(?:\"([^\"\n]++)\"|'([^'\n]++)'|[\"']?((?:(?![&,;]\w{1,40}[=:])[^\s\"'])++))")
 CONTACT_CUE = re.compile(r"(?<![A-Za-z])(?:(?:tele|cell)?phone|tel|call|cell|mobile|fax|e?-?mail|contact|card)[^A-Za-z]{0,4}$", re.I)
 KEY_STARTS = ("AKIA", "ghp_", "gho_", "ghu_", "ghs_", "ghr_", "sk-")
 KNOWN_KEY = re.compile(r"(?<![A-Za-z0-9])(?:AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|sk-[A-Za-z0-9]{20,})")
@@ -82,7 +84,7 @@ def base_spans(text: str) -> list[Span]:
     if "@" in text:
         found += [("email", *m.span()) for m in EMAIL.finditer(text) if m[1]]
     if re.search("[0-9]", text):
-        found += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in m[0].split("."))]
+        found += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p.lstrip("0") or 0) <= 255 for p in m[0].split("."))]
         for m in CARD.finditer(text):
             if 16 <= len(digits := _digits(m[0])) <= 19 and passes_luhn(digits):
                 found.append(("card", *m.span()))
@@ -94,13 +96,17 @@ def base_spans(text: str) -> list[Span]:
 def sure_spans(text: str) -> list[Span]:
     """Spans that a known format or the word before them gives away."""
     found: list[Span] = []
+    done = 0
     for m in re.finditer("[:=]", text):
+        if m.start() < done:  # part of the secret before
+            continue
         if SECRET_CUE.search(text, max(0, m.start() - 24), m.end()) and (value := SECRET_VALUE.match(text, m.end())):
             start, end = value.span(value.lastindex)
             if value.lastindex == 3:
                 end = start + len(value[3].rstrip(".,;:)]}"))
             if end > start:
                 found.append(("secret", start, end))
+                done = end
     if any(k in text for k in KEY_STARTS):
         found += [("secret", *m.span()) for m in KNOWN_KEY.finditer(text)]
     for span in candidates(text):
@@ -165,8 +171,36 @@ def span_features(text: str, span: Span) -> list[float]:
     ]
 
 
-def _overlaps(span: Span, others: list[Span]) -> bool:
-    return any(span[1] < end and start < span[2] for _, start, end in others)
+class Cover:
+    """What some spans cover, as separate stretches in order."""
+
+    def __init__(self, spans: Iterable[Span] = ()) -> None:
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+        for _, start, end in sorted(spans, key=lambda s: s[1]):
+            if self.ends and start < self.ends[-1]:
+                self.ends[-1] = max(self.ends[-1], end)
+            else:
+                self.starts.append(start)
+                self.ends.append(end)
+
+    def overlaps(self, span: Span) -> bool:
+        before = bisect_left(self.starts, span[2])
+        return before > 0 and self.ends[before - 1] > span[1]
+
+    def holds(self, span: Span) -> bool:
+        before = bisect_right(self.starts, span[1])
+        return before > 0 and self.ends[before - 1] >= span[2]
+
+    def add(self, span: Span) -> None:
+        """Add a span that overlaps nothing yet."""
+        at = bisect_left(self.starts, span[1])
+        self.starts.insert(at, span[1])
+        self.ends.insert(at, span[2])
+
+
+def _by_kind(spans: list[Span]) -> dict[str, Cover]:
+    return {kind: Cover(s for s in spans if s[0] == kind) for kind in KINDS}
 
 
 @dataclass(frozen=True)
@@ -178,30 +212,35 @@ class SpanModel:
         """For each text its base spans, and those that the model adds."""
         based = [base_spans(t) for t in texts]
         added: list[list[Span]] = [[] for _ in texts]
+        taken, open_spans = [], []
         for k, text in enumerate(texts):
+            checked, cover = _by_kind(based[k]), Cover()
             for span in sure_spans(text):
                 # A secret may hold what looks like an address; all of it counts.
-                if not _overlaps(span, added[k]) and not any(a <= span[1] and span[2] <= b for _, a, b in based[k]):
+                if not cover.overlaps(span) and not any(c.holds(span) for c in checked.values()):
                     added[k].append(span)
-        open_spans = [(k, s) for k, t in enumerate(texts) for s in candidates(t) if not _overlaps(s, based[k] + added[k])]
+                    cover.add(span)
+            taken.append(cover)
+            open_spans += [(k, s) for s in candidates(text) if not cover.overlaps(s) and not any(c.overlaps(s) for c in checked.values())]
         if open_spans and self.trees:
             scores = self.trees.predict(np.array([span_features(texts[k], s) for k, s in open_spans]))
             # The likelier of two overlapping candidates stays.
             for i in np.argsort(-scores, kind="stable").tolist():
                 k, span = open_spans[i]
-                if scores[i] >= self.threshold and not _overlaps(span, added[k]):
+                if scores[i] >= self.threshold and not taken[k].overlaps(span):
                     added[k].append(span)
+                    taken[k].add(span)
         return [(b, sorted(a, key=lambda s: (KINDS.index(s[0]), s[1]))) for b, a in zip(based, added, strict=True)]
 
 
 def _taught(text: str) -> list[list[float]]:
     """Features of the candidates of certain nature, each followed by 1 (personal) or 0."""
-    known = base_spans(text) + sure_spans(text)
+    known = _by_kind(base_spans(text) + sure_spans(text))
     rows = []
     for span in candidates(text):
-        if _overlaps(span, [k for k in known if k[0] == span[0]]):
+        if known[span[0]].overlaps(span):
             rows.append([*span_features(text, span), 1.0])
-        elif not _overlaps(span, known) and is_ordinary(text, span):
+        elif not any(c.overlaps(span) for c in known.values()) and is_ordinary(text, span):
             rows.append([*span_features(text, span), 0.0])
     return rows
 

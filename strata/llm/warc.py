@@ -53,8 +53,11 @@ def _record(kind: str, fields: dict[str, object], block: bytes) -> bytes:
     return f"WARC/1.1\r\nWARC-Type: {kind}\r\nWARC-Date: {DATE}\r\n{head}Content-Length: {len(block)}\r\n\r\n".encode() + block
 
 
-def _page_records(page_id: int | None, url: str, html: bytes, first: int | None, segment: int) -> Iterator[bytes]:
-    """The records of one page; ``first`` is the page that it revisits, if any."""
+def _page_records(page_id: int | None, url: str, html: bytes, first: int | None, row: int, segment: int) -> Iterator[bytes]:
+    """The records of one page; ``first`` is the page that it revisits, if any.
+
+    Pages may share an id or have none, so segments also carry the page's ``row``.
+    """
     name = f"<urn:page:{'' if page_id is None else page_id}>"
     digest = "sha1:" + base64.b32encode(hashlib.sha1(html).digest()).decode()
     fields = {"WARC-Record-ID": name, "WARC-Target-URI": "".join(url.split()) or None, "WARC-Payload-Digest": digest}
@@ -71,10 +74,10 @@ def _page_records(page_id: int | None, url: str, html: bytes, first: int | None,
     for k in range(0, len(block), segment):
         part, number = block[k : k + segment], k // segment + 1
         if number == 1:
-            yield _record("response", fields | {"WARC-Segment-Number": 1}, part)
+            yield _record("response", fields | {"WARC-Segment-Number": 1, "X-Row": row}, part)
             continue
         last = len(block) if k + segment >= len(block) else None
-        own = {"WARC-Record-ID": f"{name[:-1]}:{number}>", "WARC-Segment-Origin-ID": name, "WARC-Segment-Number": number}
+        own = {"X-Row": row, "WARC-Record-ID": f"{name[:-1]}:{number}>", "WARC-Segment-Origin-ID": name, "WARC-Segment-Number": number}
         yield _record("continuation", own | {"WARC-Segment-Total-Length": last}, part)
 
 
@@ -86,7 +89,7 @@ def write_archives(pages: DataFrame, folder: str, segment: int = SEGMENT) -> Non
     shared = keyed.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").select("digest", "first")
     few = shared.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
     known = keyed.join(F.broadcast(shared) if few else shared, "digest", "left")
-    revisited = known.select("page_id", "url", "html", F.when(~F.col("page_id").eqNullSafe(F.col("first")), F.col("first")).alias("first"))
+    revisited = known.select("page_id", "url", "html", F.when(~F.col("page_id").eqNullSafe(F.col("first")), F.col("first")).alias("first"), F.monotonically_increasing_id())
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -125,7 +128,7 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
                 out = []
                 for f, block in _parse(zlib.decompress(content.as_py(), 47)):
                     number = int(f.get("WARC-Segment-Number", 0))
-                    origin = f.get("WARC-Segment-Origin-ID", f["WARC-Record-ID"])
+                    origin = f.get("WARC-Segment-Origin-ID", f["WARC-Record-ID"]) + f.get("X-Row", "")
                     numbers = [int(f[k]) if k in f else None for k in ("X-Payload-Length", "WARC-Segment-Total-Length")]
                     kind = None if f["WARC-Type"] == "continuation" else f["WARC-Type"]
                     digest = f.get("WARC-Payload-Digest", "").removeprefix("sha1:") or None
@@ -149,15 +152,16 @@ def reassemble(records: DataFrame) -> DataFrame:
         .groupBy("origin")
         .agg(
             *(F.max(c).alias(c) for c in ("type", "refers", "digest", "length", "total")),
+            F.min_by("id", "number").alias("id"),
             F.max("number").alias("last"),
             F.sort_array(F.collect_list(part)).alias("parts"),
         )
-        .withColumn("block", F.aggregate("parts.block", F.lit(b""), lambda a, b: F.concat(a, b)))
+        .withColumn("block", F.unhex(F.array_join(F.transform("parts.block", F.hex), "")))
     )
     complete = (F.size("parts") == F.col("last")) & (F.octet_length("block") == F.col("total"))
     failure = F.raise_error(F.concat(F.lit("incomplete segmented record "), F.col("origin"))).cast("binary")
     checked = F.when(F.coalesce(complete, F.lit(False)), F.col("block")).otherwise(failure)
-    return whole.unionByName(joined.select(F.col("origin").alias("id"), "type", "refers", "digest", "length", checked.alias("block")))
+    return whole.unionByName(joined.select("id", "type", "refers", "digest", "length", checked.alias("block")))
 
 
 def read_pages(spark: SparkSession, folder: str) -> DataFrame:
