@@ -43,7 +43,10 @@ END, START = np.uint64(1), np.uint64(2)
 MIX = np.uint64(0x9E3779B97F4A7C15)
 A = 200.0
 HOT = 2000
-TOKENS_PER_SHARD = 3_000_000
+# A shard of this size takes a task under 300 MB.
+TOKENS_PER_SHARD = 1_000_000
+# Numbers packed or read at once; a multiple of eight, so that pieces end on whole bytes.
+PIECE = 1 << 16
 STEPS = 1000
 KNOWN_WORDS = 500_000
 
@@ -61,15 +64,20 @@ class EliasFano:
         packed = np.packbits(bits, bitorder="little")
         self.ones = np.concatenate([[0], np.cumsum(np.bitwise_count(packed), dtype=np.int64)])
         self.high = store(packed)
-        low = (values[:, None] >> np.arange(self.low_bits, dtype=np.uint64)).astype(np.uint8) & 1
-        packed = np.packbits(low.ravel(), bitorder="little")
+        packed = np.concatenate([np.zeros(0, np.uint8), *(self._low_bits(values[k : k + PIECE]) for k in range(0, len(values), PIECE))])
         # Two words of room at the end let every read take two words.
         self.low = store(np.append(packed, np.zeros(16 + -len(packed) % 8, np.uint8)).view(np.uint64))
 
+    def _low_bits(self, values: np.ndarray) -> np.ndarray:
+        bits = (values[:, None] >> np.arange(self.low_bits, dtype=np.uint64)).astype(np.uint8) & 1
+        return np.packbits(bits.ravel(), bitorder="little")
+
     def __getitem__(self, at: np.ndarray) -> np.ndarray:
+        if len(at) > PIECE:
+            return np.concatenate([self[at[k : k + PIECE]] for k in range(0, len(at), PIECE)])
         byte = np.searchsorted(self.ones, at, "right") - 1
         bits = np.unpackbits(self.high[byte], bitorder="little").reshape(-1, 8)
-        inside = np.argmax(np.cumsum(bits, axis=1) == (at - self.ones[byte] + 1)[:, None], axis=1)
+        inside = np.argmax(np.cumsum(bits, axis=1, dtype=np.uint8) == (at - self.ones[byte] + 1)[:, None], axis=1)
         value = (8 * byte + inside - at).astype(np.uint64)
         if self.low_bits == 0:
             return value
@@ -81,12 +89,20 @@ class EliasFano:
 
     def find(self, wanted: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
         """Where each number lies between its bounds, or -1: the successor of
-        each, searched for all at once in the decoded level."""
-        level = self[np.arange(self.ones[-1])]
-        at = np.searchsorted(level, wanted)
-        hit = (at >= low) & (at < high)
-        hit[hit] = level[at[hit]] == wanted[hit]
-        return np.where(hit, at, -1)
+        each is searched for by halving, all numbers at once."""
+        at, end = low.copy(), high.copy()
+        open_ = np.flatnonzero(at < end)
+        while len(open_):
+            middle = (at[open_] + end[open_]) >> 1
+            below = self[middle] < wanted[open_]
+            at[open_[below]] = middle[below] + 1
+            end[open_[~below]] = middle[~below]
+            open_ = open_[at[open_] < end[open_]]
+        hit = np.flatnonzero(at < high)
+        found = np.full(len(wanted), -1)
+        hit = hit[self[at[hit]] == wanted[hit]]
+        found[hit] = at[hit]
+        return found
 
 
 class Trie:
