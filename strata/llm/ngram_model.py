@@ -31,6 +31,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -43,12 +44,15 @@ END, START = np.uint64(1), np.uint64(2)
 MIX = np.uint64(0x9E3779B97F4A7C15)
 A = 200.0
 HOT = 2000
-# A shard of this size takes a task under 300 MB.
-TOKENS_PER_SHARD = 1_000_000
+TOKENS_PER_SHARD = 2_000_000
 # Numbers packed or read at once; a multiple of eight, so that pieces end on whole bytes.
 PIECE = 1 << 16
 STEPS = 1000
 KNOWN_WORDS = 500_000
+# Set in the number of a text that the model learns from.
+LEARN = 1 << 31
+DEALT = ["shard", "batch", "ids", "word", "before", "owner"]
+SCORED = ["batch", "shard", "ids", "sums"]
 
 
 class EliasFano:
@@ -140,8 +144,10 @@ class Trie:
         rank = self.words.find(distinct, np.zeros(len(distinct), np.int64), np.full(len(distinct), n))[place]
         count, value, known = np.zeros(len(word), np.int64), np.zeros(len(word)), np.flatnonzero(rank >= 0)
         count[known] = self.counts[rank[known]]
-        low, high = (self.pointers[rank[known] + k].astype(np.int64) for k in (0, 1))
-        at = self.befores.find(rank[known].astype(np.uint64) << np.uint64(32) | before[known].astype(np.uint64), low, high)
+        pairs, place = np.unique(rank[known].astype(np.uint64) << np.uint64(32) | before[known].astype(np.uint64), return_inverse=True)
+        owner = (pairs >> np.uint64(32)).astype(np.int64)
+        low, high = (self.pointers[owner + k].astype(np.int64) for k in (0, 1))
+        at = self.befores.find(pairs, low, high)[place]
         seen = np.zeros(len(word), bool)
         seen[known] = at >= 0
         value[seen] = self.values[at[at >= 0]] / STEPS
@@ -250,45 +256,41 @@ def score_texts(documents: DataFrame, training: Column) -> DataFrame:
     scale = total + distinct + 1
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = Words()
-        for batch in text_batches(batches, "text", 8_000_000):
+        words, task = Words(), TaskContext.get().partitionId()
+        for number, batch in enumerate(text_batches(batches, "text", 8_000_000)):
             texts = [t or "" for t in batch.column("text").to_pylist()]
             each = [words.of(t) for t in texts]
             word = np.concatenate(each)
             before = _before(each)
             owner = np.repeat(np.arange(len(each), dtype=np.uint32), [len(w) for w in each])
-            keys = [xxh64_intdigest(t.encode("utf-8", "surrogatepass")) - 2**63 for t in texts]
             # Copies of a text differ in their place.
-            document = np.array(keys, np.int64).view(np.uint64) + np.arange(len(keys), dtype=np.uint64)
+            keys = [xxh64_intdigest(t.encode("utf-8", "surrogatepass")) for t in texts]
+            document = np.array(keys, np.uint64) + np.arange(len(keys), dtype=np.uint64)
             shard = shard_of(word, before, document[owner], hot_words, hot_pairs, shards)
+            owner |= np.where(batch.column("training").to_numpy(zero_copy_only=False), LEARN, 0).astype(np.uint32)[owner]
             order = np.argsort(shard, kind="stable")
             cuts = np.searchsorted(shard[order], np.arange(shards + 1))
-            ids, trained = batch.column("doc_id").to_pylist(), batch.column("training").to_pylist()
+            ids = batch.column("doc_id").to_pylist()
             for k in np.flatnonzero(np.diff(cuts)).tolist():
                 own = order[cuts[k] : cuts[k + 1]]
-                present, place = np.unique(owner[own], return_inverse=True)
-                lists = [[column[i] for i in present] for column in (ids, keys, trained)]
-                blobs = [x.tobytes() for x in (word[own], before[own], place.astype(np.uint32))]
-                types = [pa.int64(), *[pa.list_(t) for t in (pa.int64(), pa.int64(), pa.bool_())], *[pa.binary()] * 3]
-                arrays = [pa.array([v], t) for v, t in zip([k, *lists, *blobs], types, strict=True)]
-                yield pa.RecordBatch.from_arrays(arrays, names=["shard", "ids", "keys", "trained", "word", "before", "owner"])
+                row = [k, f"{task}-{number}", ids, word[own].tobytes(), before[own].tobytes(), owner[own].tobytes()]
+                types = [pa.int64(), pa.string(), pa.list_(pa.int64()), *[pa.binary()] * 3]
+                yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types, strict=True)], names=DEALT)
+                ids = None  # one shard hands them on
 
     def score(table: pa.Table) -> pa.Table:
-        columns = {c: table.column(c).to_pylist() for c in table.column_names}
         word, before, owner = (
-            [np.frombuffer(b, t) for b in columns[c]] for c, t in (("word", np.uint64), ("before", np.uint32), ("owner", np.uint32))
+            np.frombuffer(b"".join(table.column(c).to_pylist()), t) for c, t in (("word", np.uint64), ("before", np.uint32), ("owner", np.uint32))
         )
-        first = np.cumsum([0, *map(len, columns["ids"])])
-        owner = np.concatenate([o.astype(np.int64) + k for o, k in zip(owner, first[:-1], strict=True)])
-        word, before = np.concatenate(word), np.concatenate(before)
-        trained = np.concatenate([np.array(t, bool) for t in columns["trained"]])
+        sizes = np.array([len(b) // 4 for b in table.column("owner").to_pylist()])
+        trained = owner >= LEARN
 
         def smoothed(pairs: np.ndarray, count: np.ndarray) -> np.ndarray:
             """log10 of c(uv) + A p(v)."""
             return np.log10(pairs + A * (count + 1) / scale)
 
         common, pairs = hot_pairs.find(_pair(word, before))
-        learn = trained[owner] & ~common
+        learn = trained & ~common
         own_words, own_counts = np.unique(word[learn], return_counts=True)
 
         def count_of(words: np.ndarray) -> np.ndarray:
@@ -303,26 +305,31 @@ def score_texts(documents: DataFrame, training: Column) -> DataFrame:
         count = np.where(known, frequent, count)
         value = np.where(seen & ~common, value, smoothed(pairs, count))
         context = np.where(word == END, 0.0, np.log10(count + A))
-        sums = [np.bincount(owner, w, first[-1]) for w in (np.ones(len(word)), count > 0, np.log10(count + 1), value - context, word == END)]
-        ids = pa.array([i for part in columns["ids"] for i in part], pa.int64())
-        keys = pa.array([i for part in columns["keys"] for i in part], pa.int64())
-        return pa.table([ids, keys, *map(pa.array, sums)], names=["doc_id", "key", "tokens", "known", "base", "model", "copies"])
-
-    parts = docs.mapInArrow(
-        deal, "shard long, ids array<long>, keys array<long>, trained array<boolean>, word binary, before binary, owner binary"
-    )
-    schema = "doc_id long, key long, tokens double, known double, base double, model double, copies double"
-    summed = parts.groupBy("shard").applyInArrow(score, schema).groupBy("doc_id", "key").agg(
-        *(F.sum(c).alias(c) for c in ("tokens", "known", "base", "model", "copies"))
-    )
-    # Repeated rows were summed up together; every text has one end.
-    each = summed.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-    n = F.col("tokens") / F.col("copies")
-    return each.select(
+        parts = []
+        for end, size in zip(np.cumsum(sizes).tolist(), sizes.tolist(), strict=True):
+            own = slice(end - size, end)
+            present, place = np.unique(owner[own] & (LEARN - 1), return_inverse=True)
+            sums = [np.bincount(place, w) for w in (np.ones(size), count[own] > 0, np.log10(count[own] + 1), value[own] - context[own])]
+            parts.append(np.column_stack([present, *sums]).tobytes())
+        return pa.table([table.column("batch"), table.column("shard"), table.column("ids"), pa.array(parts, pa.binary())], names=SCORED)
+
+    def add_up(table: pa.Table) -> pa.Table:
+        """The documents of one batch, from what each shard knows of them."""
+        ids = next(i for i in table.column("ids").to_pylist() if i is not None)
+        total_of = np.zeros((len(ids), 4))
+        for _, part in sorted(zip(table.column("shard").to_pylist(), table.column("sums").to_pylist(), strict=True)):
+            rows = np.frombuffer(part).reshape(-1, 5)
+            total_of[rows[:, 0].astype(np.int64)] += rows[:, 1:]
+        return pa.table([pa.array(ids, pa.int64()), *map(pa.array, total_of.T)], names=["doc_id", "tokens", "known", "base", "model"])
+
+    dealt = docs.mapInArrow(deal, "shard long, batch string, ids array<long>, word binary, before binary, owner binary")
+    scored = dealt.groupBy("shard").applyInArrow(score, "batch string, shard long, ids array<long>, sums binary")
+    summed = scored.groupBy("batch").applyInArrow(add_up, "doc_id long, tokens double, known double, base double, model double")
+    return summed.select(
         "doc_id",
-        n.cast("long").alias("n_tokens"),
-        (F.col("known") / F.col("copies")).cast("long").alias("n_known"),
+        F.col("tokens").cast("long").alias("n_tokens"),
+        F.col("known").cast("long").alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") / F.col("copies") - n * float(np.log10(scale))).alias("base_score"),
-        (F.col("model") / F.col("copies") - float(np.log10(ends + A))).alias("score"),
+        (F.col("base") - F.col("tokens") * float(np.log10(scale))).alias("base_score"),
+        (F.col("model") - float(np.log10(ends + A))).alias("score"),
     )
