@@ -9,16 +9,18 @@ Equal strings have equal parts, so they meet under one key, and neighbouring
 strings mostly share theirs: a text falls into runs of about 16 strings.
 
 1. Whole copies of a text are settled by digest; the rest works on first copies.
-2. Runs are counted by key and content. A run that an earlier document has too
-   goes as a whole.
+2. Runs are compared by key and content. A run that an earlier document has too
+   goes as a whole. Within a batch of texts this is settled before the shuffle,
+   so a passage that a large part of the corpus holds is sent once per batch.
 3. The first holder of a run looks further only if its key has other runs,
    which may share a part of it. The bytes of these runs are brought together
    by key and put in suffix order to depth ``LENGTH``. There the entry before
    a string is its longest previous match if it starts alike, and the first of
    the alike belongs to the earliest document.
 
-A key with more than ``GROUP`` runs is settled string by string instead, by a
-count that combines before it shuffles, so no task holds a large group.
+A key with more than ``GROUP`` runs to look into is settled string by string
+instead, by a count that combines before it shuffles, so no task holds a large
+group.
 Rows with a null doc_id keep their text and remove nothing. Null texts count as
 empty. Rows with one doc_id are taken as repeats of one document.
 """
@@ -37,7 +39,7 @@ from strata.session import new_work_dir
 
 LENGTH, GRAM = 50, 20
 GROUP = 5000
-# Up to so many ids of copies, or places in texts, are sent to all tasks; more are joined by shuffle.
+# Up to so many ids of copies are sent to all tasks; more are joined by shuffle.
 BROADCAST_ROWS = 1_000_000
 LONGEST_RUN = LENGTH
 BASE, MIX = 0x9E3779B97F4A7C15, np.uint64(0xBF58476D1CE4E5B9)
@@ -95,17 +97,35 @@ def _runs(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     return owner[start], start - (ends - sizes)[owner[start]], counts, key[start].view(np.int64), content.view(np.int64)
 
 
+def _held_earlier(docs: np.ndarray, key: np.ndarray, content: np.ndarray) -> np.ndarray:
+    """Whether a smaller doc_id among ``docs`` has the same run."""
+    order = np.lexsort((docs, content))
+    new = np.append(True, (content[order][1:] != content[order][:-1]) | (key[order][1:] != key[order][:-1]))
+    first = np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))
+    held = np.zeros(len(order), bool)
+    held[order] = docs[order] > docs[order][first]
+    return held
+
+
 def find_runs(texts: DataFrame) -> DataFrame:
-    """Runs of ``texts`` (doc_id, text): doc_id, start, n, key, content."""
+    """Runs of ``texts`` (doc_id, text): doc_id, start, n, key, content, ``whole``.
+
+    ``whole`` runs are known to be in an earlier document. They need no
+    comparison, so each gets a key of its own, which spreads them over all tasks.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, "text"):
             owner, start, n, key, content = _runs([t.encode() for t in batch.column("text").to_pylist()])
-            ids = batch.column("doc_id").take(pa.array(owner))
-            columns = [ids, *(pa.array(c.astype(np.int32)) for c in (start, n)), pa.array(key), pa.array(content)]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "start", "n", "key", "content"])
+            if len(owner) == 0:
+                continue
+            docs = batch.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64)[owner]
+            whole = _held_earlier(docs, key, content)
+            own = _mixed(docs.view(np.uint64) * np.uint64(BASE) + start.astype(np.uint64)).view(np.int64)
+            columns = [docs, start.astype(np.int32), n.astype(np.int32), np.where(whole, own, key), content, whole]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["doc_id", "start", "n", "key", "content", "whole"])
 
-    return texts.mapInArrow(find, "doc_id long, start int, n int, key long, content long")
+    return texts.mapInArrow(find, "doc_id long, start int, n int, key long, content long, whole boolean")
 
 
 def _earlier(pieces: list[tuple[int, int, bytes]]) -> list[tuple[int, int]]:
@@ -137,17 +157,10 @@ def _earlier(pieces: list[tuple[int, int, bytes]]) -> list[tuple[int, int]]:
     return list(zip(docs[later].tolist(), starts[later].tolist(), strict=True))
 
 
-def _by_document(spark: SparkSession, found: DataFrame, folder: str) -> DataFrame:
-    """``found`` (doc_id, and what belongs to it) as one list per doc_id.
-
-    The lists are sent to all tasks if they hold at most ``BROADCAST_ROWS``
-    entries, which spares a shuffle of the texts that they are joined with.
-    """
+def _by_document(found: DataFrame) -> DataFrame:
+    """``found`` (doc_id, and what belongs to it) as one list per doc_id."""
     entry = F.struct(*(c for c in found.columns if c != "doc_id"))
-    found.groupBy("doc_id").agg(F.collect_list(entry).alias("found")).write.parquet(folder)
-    lists = spark.read.parquet(folder)
-    entries = lists.agg(F.sum(F.size("found"))).first()[0] or 0
-    return F.broadcast(lists) if entries <= BROADCAST_ROWS else lists
+    return found.groupBy("doc_id").agg(F.collect_list(entry).alias("found"))
 
 
 def _pieces(texts: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -167,17 +180,18 @@ def _pieces(texts: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def _shared_runs(runs: DataFrame) -> DataFrame:
     """The runs that may repeat: doc_id, start, n, key, ``whole`` (an earlier
-    document has the same run) and ``large`` (the key has too many kinds of run).
+    document has the same run) and ``large`` (the key has too many other runs).
 
     All windows are by key, so the runs are shuffled and sorted once.
     """
     by_key, by_content = Window.partitionBy("key"), Window.partitionBy("key", "content")
     return (
         runs.withColumn("kind", F.dense_rank().over(by_key.orderBy("content")))
-        .withColumn("first", F.min("doc_id").over(by_content))
+        .withColumn("whole", F.col("whole") | (F.col("doc_id") > F.min("doc_id").over(by_content)))
         .withColumn("kinds", F.max("kind").over(by_key))
-        .where("doc_id > first or kinds > 1")
-        .select("doc_id", "start", "n", "key", (F.col("doc_id") > F.col("first")).alias("whole"), (F.col("kinds") > GROUP).alias("large"))
+        .withColumn("large", F.count_if(~F.col("whole")).over(by_key) > GROUP)
+        .where("whole or kinds > 1")
+        .select("doc_id", "start", "n", "key", "whole", "large")
     )
 
 
@@ -190,7 +204,7 @@ def repeated_strings(texts: DataFrame) -> DataFrame:
     folder = new_work_dir(spark, "repeats")
     _shared_runs(find_runs(texts)).write.parquet(f"{folder}/runs")
     found = spark.read.parquet(f"{folder}/runs")
-    wanted = _by_document(spark, found.where("not whole").select("doc_id", "start", "n", "key", "large"), f"{folder}/wanted")
+    wanted = _by_document(found.where("not whole").select("doc_id", "start", "n", "key", "large"))
     pieces = _pieces(texts, wanted)
     pieces.write.parquet(f"{folder}/pieces")
     pieces = spark.read.parquet(f"{folder}/pieces")
@@ -230,7 +244,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     if copies.count() <= BROADCAST_ROWS:
         copies = F.broadcast(copies)
     originals = docs.where("doc_id is not null").join(copies, "doc_id", "left_anti")
-    spans = _by_document(spark, repeated_strings(originals), new_work_dir(spark, "spans")).withColumnRenamed("found", "spans")
+    spans = _by_document(repeated_strings(originals)).withColumnRenamed("found", "spans")
     marked = docs.join(copies, "doc_id", "left").join(spans, "doc_id", "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
