@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.columns import text_or_empty
+from strata.llm.columns import bind, text_or_empty
 
 HEADER, OPEN, CLOSE = "### ", "<turn>", "</turn>"
 
@@ -45,17 +45,19 @@ def unescape(text: Column) -> Column:
 
 
 def _merge_roles(turns: Column) -> Column:
-    """Fold turns into blocks (role, texts), one per run of equal roles."""
+    """Turns as blocks, one array of turns per run of equal roles."""
 
-    def add(blocks: Column, turn: Column) -> Column:
-        last = F.get(blocks, F.size(blocks) - 1)
-        grown = F.struct(last["role"].alias("role"), F.concat(last["texts"], F.array(turn["text"])).alias("texts"))
-        opened = F.struct(turn["role"].alias("role"), F.array(turn["text"]).alias("texts"))
-        return F.when(
-            last["role"] == turn["role"], F.concat(F.slice(blocks, 1, F.size(blocks) - 1), F.array(grown))
-        ).otherwise(F.concat(blocks, F.array(opened)))
+    def opens(i: Column) -> Column:
+        return (i == 0) | (F.get(turns, i)["role"] != F.get(turns, i - 1)["role"])
 
-    return F.aggregate(turns, F.expr("cast(array() as array<struct<role:string,texts:array<string>>>)"), add)
+    def cut(starts: Column) -> Column:
+        def block(start: Column, k: Column) -> Column:
+            end = F.coalesce(F.get(starts, k + 1), F.size(turns))
+            return F.slice(turns, start + 1, end - start)
+
+        return F.transform(starts, block)
+
+    return bind(F.filter(F.sequence(F.lit(0), F.size(turns) - 1), opens), cut)
 
 
 def _pieces(blocks: Column, trained_role: str) -> Column:
@@ -67,28 +69,41 @@ def _pieces(blocks: Column, trained_role: str) -> Column:
     no = F.lit(False)
 
     def of_block(block: Column) -> Column:
-        def of_turn(text: Column) -> Column:
-            trained = block["role"] == F.lit(trained_role)
-            return F.array(piece(F.lit(OPEN), no), piece(text, trained), piece(F.lit(CLOSE), no))
+        def of_turn(turn: Column) -> Column:
+            trained = turn["role"] == F.lit(trained_role)
+            return F.array(piece(F.lit(OPEN), no), piece(turn["text"], trained), piece(F.lit(CLOSE), no))
 
         return F.concat(
-            F.array(piece(F.concat(F.lit(HEADER), block["role"], F.lit(": ")), no)),
-            F.flatten(F.transform(block["texts"], of_turn)),
+            F.array(piece(F.concat(F.lit(HEADER), F.get(block, 0)["role"], F.lit(": ")), no)),
+            F.flatten(F.transform(block, of_turn)),
             F.array(piece(F.lit("\n"), no)),
         )
 
     return F.flatten(F.transform(blocks, of_block))
 
 
+def _running_totals(numbers: Column) -> Column:
+    """The sum of the numbers up to each place.
+
+    Every step doubles how many numbers a sum covers, so the work grows with
+    the array, not with its square as if sums were appended one by one.
+    """
+
+    def double(sums: Column, step: Column) -> Column:
+        back = F.call_function("shiftleft", F.lit(1), step)
+        return F.transform(sums, lambda total, i: total + F.coalesce(F.get(sums, i - back), F.lit(0)))
+
+    return F.aggregate(F.sequence(F.lit(0), F.ceil(F.log2(F.size(numbers))).cast("int")), numbers, double)
+
+
 def _spans(pieces: Column) -> Column:
-    def add(state: Column, piece: Column) -> Column:
-        end = state["at"] + F.length(piece["text"])
-        span = F.struct(state["at"].alias("start"), end.alias("end"))
-        spans = F.when(piece["trained"], F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
-        return F.struct(end.alias("at"), spans.alias("spans"))
+    def spans(ends: Column) -> Column:
+        trained = F.filter(F.sequence(F.lit(0), F.size(pieces) - 1), lambda i: F.get(pieces, i)["trained"])
+        return F.transform(
+            trained, lambda i: F.struct((F.get(ends, i) - F.length(F.get(pieces, i)["text"])).alias("start"), F.get(ends, i).alias("end"))
+        )
 
-    start = F.expr("named_struct('at', 0, 'spans', cast(array() as array<struct<start:int,end:int>>))")
-    return F.aggregate(pieces, start, add, lambda state: state["spans"])
+    return bind(_running_totals(F.transform(pieces, lambda p: F.length(p["text"]))), spans)
 
 
 def format_conversations(conversations: DataFrame, trained_role: str = "assistant") -> DataFrame:
@@ -124,5 +139,15 @@ def read_turns(text: Column) -> Column:
 
 def read_loss_text(text: Column, loss_spans: Column) -> Column:
     """All text under the loss mask, unescaped, with nothing in between."""
-    parts = F.transform(loss_spans, lambda s: unescape(F.substring(text, s["start"] + 1, s["end"] - s["start"])))
-    return F.array_join(parts, "")
+    # Four bytes per code point, so that a span is found without reading up to it.
+    # The leading letter keeps a byte order mark from being taken as one.
+    letter = F.encode(F.lit("x"), "UTF-32")
+
+    def parts(wide: Column) -> Column:
+        def part(s: Column) -> Column:
+            inside = F.substring(wide, 4 * s["start"] + 1, 4 * (s["end"] - s["start"]))
+            return F.substring(F.decode(F.concat(letter, inside), "UTF-32"), 2, s["end"] - s["start"])
+
+        return F.transform(loss_spans, part)
+
+    return unescape(F.array_join(bind(F.encode(text, "UTF-32"), parts), ""))

@@ -37,6 +37,7 @@ from strata.llm.batches import text_batches
 
 WINDOW = 5
 MARKS = ".,;:!?\"'()[]{}*#_`"
+VALUE_MARKS = ".,;:!?\"'()[]"
 SHARE = 0.8
 BLOCK_CHARS = 20_000_000
 KNOWN_WORDS = 500_000
@@ -104,11 +105,13 @@ class Benchmark:
         self.template = Template()
         # Questions go by their place here, as an id may be null or shared.
         questions = list(dict.fromkeys(items))
-        self.ids = [item for item, _ in questions]
+        # Questions that differ only in the values of their slots share a place.
+        self.ids: dict[int, list[int | None]] = {}
+        templates: dict[tuple, int] = {}
         self.items: dict[int, tuple[list[str], np.ndarray, int]] = {}
         # By window size, and whether the windows are of literal words.
         where: dict[tuple[int, bool], dict[int, list[tuple[int, int]]]] = defaultdict(lambda: defaultdict(list))
-        for item, (_, text) in enumerate(questions):
+        for item, (item_id, text) in enumerate(questions):
             words = text.split()
             if not words:
                 continue
@@ -120,6 +123,14 @@ class Benchmark:
                 # Literal words leave no slots to compare.
                 kinds = np.full(len(words), PLAIN)
                 hashes, telling = _windows(literal, kinds, size)
+            slots = [w.strip(VALUE_MARKS) for w, kind in zip(words, kinds, strict=True) if kind in (NUMBER_SLOT, NAME_SLOT)]
+            firsts = {value: i for i, value in reversed(list(enumerate(slots)))}
+            template = (literal if exact else codes).tobytes(), exact, tuple(firsts[value] for value in slots)
+            if template in templates:
+                self.ids[templates[template]].append(item_id)
+                continue
+            templates[template] = item
+            self.ids[item] = [item_id]
             self.items[item] = words, kinds, int(telling.sum())
             for at in np.flatnonzero(telling).tolist():
                 where[size, exact][int(hashes[at])].append((item, at))
@@ -136,6 +147,10 @@ class Benchmark:
 
     def leaks(self, texts: list[str]) -> list[tuple[int, int | None, float]]:
         """(text index, item id, share of the item's windows found) of all leaks."""
+        return [(k, item_id, share) for k, members, share in self.leaked_templates(texts) for item_id in members]
+
+    def leaked_templates(self, texts: list[str]) -> list[tuple[int, list[int | None], float]]:
+        """The same with one entry for all questions of a template."""
         split = [t.split() for t in texts]
         words = [w for part in split for w in part]
         if not words:
@@ -174,8 +189,8 @@ class Benchmark:
         for q, p in sorted(pairs, key=lambda x: -shifts[x[1] - x[0]]):
             for i in range(min(WINDOW, len(own))):
                 if own_kinds[q + i] in (NUMBER_SLOT, NAME_SLOT):
-                    values.setdefault(q + i, words[p + i].strip(".,;:!?\"'()[]"))
-        there = {(own[at].strip(".,;:!?\"'()[]"), value) for at, value in values.items()}
+                    values.setdefault(q + i, words[p + i].strip(VALUE_MARKS))
+        there = {(own[at].strip(VALUE_MARKS), value) for at, value in values.items()}
         return len({a for a, _ in there}) == len(there) == len({b for _, b in there})
 
 
@@ -190,18 +205,26 @@ def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int | None, str]]]:
 
 
 def leaked_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """doc_id, item_id and share for each question that a document leaks."""
+    """doc_id, item_id, share and item_ids for each question that a document leaks.
+
+    Questions of one template, which differ only in numbers, names and units,
+    are one row: item_ids lists them, item_id is the smallest (null if none has
+    an id). A benchmark read in several blocks may give a row for each block.
+    """
     kinds = [documents.schema["doc_id"].dataType, benchmark.schema["item_id"].dataType]
     schema = T.StructType([T.StructField("doc_id", kinds[0]), T.StructField("item_id", kinds[1]), T.StructField("share", T.DoubleType())])
+    schema = schema.add("item_ids", T.ArrayType(kinds[1]))
     found = None
     for items in _blocks(benchmark):
 
         def search(batches: Iterator[pa.RecordBatch], items: list = items) -> Iterator[pa.RecordBatch]:
             block = Benchmark(items)
             for batch in text_batches(batches, "text"):
-                leaks = block.leaks([t or "" for t in batch.column("text").to_pylist()])
+                leaks = block.leaked_templates([t or "" for t in batch.column("text").to_pylist()])
                 ids = batch.column("doc_id").take(pa.array([k for k, _, _ in leaks], pa.int64()))
-                rest = [pa.array([x[i] for x in leaks], kind) for i, kind in ((1, item_kind), (2, pa.float64()))]
+                least = [min((i for i in members if i is not None), default=None) for _, members, _ in leaks]
+                shares, members = [x[2] for x in leaks], [x[1] for x in leaks]
+                rest = [pa.array(least, item_kind), pa.array(shares, pa.float64()), pa.array(members, pa.list_(item_kind))]
                 yield pa.RecordBatch.from_arrays([ids, *rest], names=schema.names)
 
         item_kind = pa.int32() if isinstance(kinds[1], T.IntegerType) else pa.int64()
@@ -218,7 +241,7 @@ def drop_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
             block = Benchmark(items)
             for batch in text_batches(batches, "text"):
                 clean = np.ones(batch.num_rows, bool)
-                clean[[k for k, _, _ in block.leaks([t or "" for t in batch.column("text").to_pylist()])]] = False
+                clean[[k for k, _, _ in block.leaked_templates([t or "" for t in batch.column("text").to_pylist()])]] = False
                 yield batch.filter(pa.array(clean))
 
         documents = documents.mapInArrow(keep, documents.schema)
