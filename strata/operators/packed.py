@@ -72,17 +72,20 @@ _lost_objects = F.udf(lost_objects, T.ArrayType(T.StringType()), useArrow=True)
 PACKED_SCHEMA = T.StructType([T.StructField("msg_id", T.LongType()), T.StructField("part", T.IntegerType())] + BRONZE_SCHEMA.fields)
 
 
-def packed_trips(messages: DataFrame) -> DataFrame:
-    """One row per lost trip of each distinct message: msg_id, its place in the
-    body from 1, and the bronze columns.
+def packed_objects(messages: DataFrame) -> DataFrame:
+    """One row per lost object of each distinct message: msg_id, its place in
+    the body from 1, and its text.
 
     Works on streams and batches. Only bodies that look packed reach Python,
     and a stream remembers only their message ids.
     """
     bodies = messages.select("msg_id", decode_body("body").alias("text")).where(F.col("text").rlike(_PACKED))
     objects = bodies.dropDuplicates(["msg_id"]).select("msg_id", F.posexplode(_lost_objects("text")).alias("place", "object"))
-    parsed = objects.where(F.col("object").isNotNull()).select(
-        "msg_id", (F.col("place") + 1).alias("part"), F.explode(F.array(parse_payload("object"))).alias("trip")
-    )
+    return objects.where(F.col("object").isNotNull()).select("msg_id", (F.col("place") + 1).alias("part"), "object")
+
+
+def packed_trips(messages: DataFrame) -> DataFrame:
+    """The trips among :func:`packed_objects`: msg_id, part and the bronze columns."""
+    parsed = packed_objects(messages).select("msg_id", "part", F.explode(F.array(parse_payload("object"))).alias("trip"))
     known = F.coalesce(*[F.col("trip")[f].cast("string") for f in PAYLOAD_FIELD_NAMES])
     return parsed.where(known.isNotNull()).select("msg_id", "part", *[F.col("trip")[f].alias(f) for f in BRONZE_COLUMNS])

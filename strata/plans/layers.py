@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from strata.functions.measures import checked_int32, round2
 from strata.functions.payload import PAYLOAD_FIELDS, decode_body
 from strata.functions.times import utc_date
-from strata.operators import packed, quality, trips
+from strata.operators import packed, quality, trips, trusted
 from strata.operators.layers import (
     BRONZE_SCHEMA,
     SILVER_SCHEMA,
@@ -35,7 +35,7 @@ from strata.operators.layers import (
 from strata.session import checkpoint_root, new_work_dir
 from strata.sources.messages import MESSAGE_SCHEMA, message_stream
 from strata.sources import fs
-from strata.sources.tables import read_messages, read_taxi_zones, read_trip_records
+from strata.sources.tables import read_messages, read_taxi_zones, read_trip_records, spread_small_scan
 from strata.streaming.jobs import LayerPipeline, start_append, start_bronze, start_gold, start_silver
 from strata.streaming.shared import SharedTable, state_on_disk
 from strata.streaming.snapshots import SnapshotTable
@@ -302,6 +302,26 @@ def recover_packed_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.scan().where(F.col("part").isNotNull())
 
 
+def write_trusted_trips(messages: DataFrame, root: str) -> tuple[SnapshotTable, SnapshotTable]:
+    """Good trips to a trusted table and faulty ones to a quarantine table under
+    ``root``, in place of what an earlier run wrote there."""
+    spark = messages.sparkSession
+    staged = f"{new_work_dir(spark, 'judged')}/trips"
+    trusted.judged_trips(trusted.repaired_trips(messages)).write.parquet(staged)
+    judged = spark.read.parquet(staged)
+    good, faulty = (SnapshotTable(spark, f"{root}/{name}", judged.schema) for name in ("trusted", "quarantine"))
+    good.overwrite(judged.where("fault is null"))
+    faulty.overwrite(judged.where("fault is not null"))
+    return good, faulty
+
+
+def trusted_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every trip once, repaired where possible, with the fault of those set aside."""
+    messages = spread_small_scan(read_messages(spark, tables_dir))
+    good, faulty = write_trusted_trips(messages, new_work_dir(spark, "trusted"))
+    return good.read().unionByName(faulty.read())
+
+
 # -- upserted gold ---------------------------------------------------------------
 
 VENDOR_STATE_SCHEMA = T.StructType(

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.payload import PAYLOAD_SCHEMA
-from strata.operators import broker, fleets, quality, records, sketches, trips
+from strata.operators import broker, fleets, positions, quality, records, sketches, trips
 from strata.operators.joins import lookup_join
 from strata.operators.layers import full_payload_rows, parse_messages, silver_rows, vendor_totals
 from strata.sources.tables import (
@@ -125,6 +125,11 @@ def zone_pickup_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trips.zone_pickup_totals(parsed_trips(spark, tables_dir), read_taxi_zones(spark, tables_dir))
 
 
+def zone_gps_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often the zone that a trip reports is the one nearest to its GPS position."""
+    return positions.zone_position_audit(parsed_trips(spark, tables_dir, keep=()), read_taxi_zones(spark, tables_dir))
+
+
 def zone_flow_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips, mean duration and takings per pickup-to-drop-off zone pair."""
     return trips.zone_flow_matrix(parsed_trips(spark, tables_dir))
