@@ -200,11 +200,11 @@ def hourly_demand_forecast(trips: DataFrame) -> DataFrame:
         utc_hour_from_ms(F.col("tpepPickupDateTime")).alias("hour"),
         "puLocationId",
     ).where(F.col("d").isNotNull() & F.col("puLocationId").isNotNull())
-    last = dated.select(F.max("d")).scalar()
     counts = dated.groupBy("puLocationId", "hour", "d").agg(F.count(F.lit(1)).alias("n"))
-    days = dated.select(F.count_distinct("d")).scalar()
-    target = F.date_add(last, 1)
-    same_days = dated.where(F.dayofweek("d") == F.dayofweek(target)).select(F.count_distinct("d")).scalar()
+    history = dated.agg(F.collect_set("d").alias("dates")).select("dates", F.date_add(F.array_max("dates"), 1).alias("target"))
+    same_weekday = F.filter("dates", lambda d: F.dayofweek(d) == F.dayofweek("target"))
+    known = history.select(F.struct("target", F.size("dates").alias("days"), F.size(same_weekday).alias("same_days"))).scalar()
+    target, days, same_days = known["target"], known["days"], known["same_days"]
     per = counts.groupBy("puLocationId", "hour").agg(
         F.sum("n").alias("total"),
         F.sum(F.when(F.dayofweek("d") == F.dayofweek(target), F.col("n")).otherwise(0)).alias("same_total"),

@@ -65,9 +65,9 @@ def heavy_hitter_pairs(trips: DataFrame, a: str, b: str, min_share: float = 0.00
 
     Counts are exact: pair counting aggregates partially before the shuffle
     and the number of distinct pairs is bounded by the zone domain, so a
-    sketch would save little. The total comes from a scalar subquery.
+    sketch would save little. The total is the sum of these counts.
     """
     pairs = trips.select(a, b).where(F.col(a).isNotNull() & F.col(b).isNotNull())
-    total = pairs.select(F.count(F.lit(1))).scalar()
     counted = pairs.groupBy(a, b).agg(F.count(F.lit(1)).alias("n"))
+    total = counted.select(F.sum("n")).scalar()
     return counted.where(F.col("n") >= total * F.lit(min_share)).select(a, b, F.col("n").cast("double").alias("trips_estimate"))
