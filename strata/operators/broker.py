@@ -3,6 +3,8 @@ traffic sessions. They read broker metadata and raw bodies, not payloads."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -89,13 +91,13 @@ def activity_buckets(messages: DataFrame, bucket: str = "1 minute") -> DataFrame
     )
 
 
-def sessions_from_buckets(buckets: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Sessions per routing key from activity buckets: a new session starts
-    wherever the previous bucket's last message is ``gap_minutes`` or more
-    before this bucket's first. ``session_end`` is the last message plus the
-    gap."""
+def sessions_from_buckets(buckets: DataFrame, gap_minutes: int = 30, keys: Sequence[str] = ("partition_key",)) -> DataFrame:
+    """Sessions per key (default: routing key) from activity buckets: a new
+    session starts wherever the previous bucket's last event is ``gap_minutes``
+    or more before this bucket's first. ``session_end`` is the last event plus
+    the gap. Buckets must be no longer than the gap."""
     gap = F.make_dt_interval(mins=F.lit(gap_minutes))
-    order = Window.partitionBy("partition_key").orderBy("first_at")
+    order = Window.partitionBy(*keys).orderBy("first_at")
     prev_last = F.lag("last_at").over(order)
     marked = buckets.withColumn(
         "starts", F.when(prev_last.isNull() | (F.col("first_at") >= prev_last + gap), 1).otherwise(0)
@@ -103,7 +105,7 @@ def sessions_from_buckets(buckets: DataFrame, gap_minutes: int = 30) -> DataFram
     numbered = marked.withColumn(
         "session", F.sum("starts").over(order.rowsBetween(Window.unboundedPreceding, 0))
     )
-    return numbered.groupBy("partition_key", "session").agg(
+    return numbered.groupBy(*keys, "session").agg(
         F.min("first_at").alias("session_start"),
         (F.max("last_at") + gap).alias("session_end"),
         F.sum("n").alias("deliveries"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.measures import rounded_sum
 from strata.functions.times import epoch_ms_of, epoch_ms_to_timestamp, utc_date, utc_date_from_ms
+from strata.operators.broker import sessions_from_buckets
 from strata.operators.joins import lookup_join, zone_id
 from strata.operators.records import trip_minutes
 
@@ -38,6 +39,22 @@ def zone_flow_matrix(trips: DataFrame) -> DataFrame:
     )
 
 
+def zone_pair_sessions(trips: DataFrame) -> DataFrame:
+    """Per pickup-to-drop-off zone pair, periods of trips split wherever an
+    hour passes without a pickup.
+
+    No session can break inside an hour of the clock, so trips are summed per
+    pair and hour first: the busiest pair leaves one row an hour to be ordered.
+    """
+    pair = ("puLocationId", "doLocationId")
+    pickups = trips.select(*pair, epoch_ms_to_timestamp("tpepPickupDateTime").alias("pickup")).dropna()
+    hours = pickups.groupBy(*pair, F.floor(F.unix_seconds("pickup") / 3600).alias("hour")).agg(
+        F.min("pickup").alias("first_at"), F.max("pickup").alias("last_at"), F.count(F.lit(1)).alias("n")
+    )
+    sessions = sessions_from_buckets(hours, 60, pair)
+    return sessions.withColumnRenamed("deliveries", "trips")
+
+
 def top_pickup_zones_daily(trips: DataFrame, n: int = 5) -> DataFrame:
     """For each UTC pickup day, the ``n`` zones with most trips (ties to the
     smaller zone text). Counting happens before ranking, so each day's

@@ -135,6 +135,17 @@ def zone_flow_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trips.zone_flow_matrix(parsed_trips(spark, tables_dir))
 
 
+def zone_pair_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per zone pair, busy periods split by an hour without a pickup."""
+    return trips.zone_pair_sessions(parsed_trips(spark, tables_dir, keep=()))
+
+
+def fleet_monthly_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly trips, refunds and takings per licensed fleet, nothing billed twice."""
+    messages = spread_small_scan(read_messages(spark, tables_dir))
+    return fleets.monthly_statements(messages, read_vendor_registry(spark, tables_dir))
+
+
 def top_pickup_zones_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five busiest pickup zones of each day."""
     return trips.top_pickup_zones_daily(parsed_trips(spark, tables_dir))
