@@ -12,6 +12,7 @@ from strata.functions.times import epoch_ms_of, epoch_ms_to_timestamp, utc_date,
 from strata.operators.broker import sessions_from_buckets
 from strata.operators.joins import lookup_join, zone_id
 from strata.operators.records import trip_minutes
+from strata.session import new_work_dir
 
 
 def zone_pickup_totals(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -187,8 +188,9 @@ def fare_outliers(trips: DataFrame, z_limit: float = 3.0) -> DataFrame:
     """Trips whose fare per mile lies more than ``z_limit`` population standard
     deviations from their rate code's mean; one row per message id.
 
-    Rate-code statistics are aggregated (partially, before the shuffle) and
-    joined back, so a rate code holding most trips never lands in one task.
+    The few rate codes' statistics are sent to the trips, so a rate code
+    holding most trips never lands in one task. Both steps read the three
+    columns they need from a written copy, so bodies are parsed once.
     """
     scored = trips.where(
         (F.col("tripDistance") > 0)
@@ -196,12 +198,14 @@ def fare_outliers(trips: DataFrame, z_limit: float = 3.0) -> DataFrame:
         & ~F.isnan("tripDistance")
         & ~F.isnan("fareAmount")
     ).select("msg_id", "rateCodeId", (F.col("fareAmount") / F.col("tripDistance")).alias("fare_per_mile"))
+    folder = f"{new_work_dir(trips.sparkSession, 'fares')}/per-mile"
+    scored.write.parquet(folder)
+    scored = trips.sparkSession.read.parquet(folder)
     stats = scored.groupBy("rateCodeId").agg(
         F.avg("fare_per_mile").alias("mean"), F.stddev_pop("fare_per_mile").alias("dev")
     )
-    joined = scored.join(
-        stats.withColumnRenamed("rateCodeId", "code"), scored["rateCodeId"].eqNullSafe(F.col("code"))
-    )
+    same_code = F.col("rateCodeId").eqNullSafe(F.col("code"))
+    joined = lookup_join(scored, stats.withColumnRenamed("rateCodeId", "code"), same_code, "inner")
     z = (F.col("fare_per_mile") - F.col("mean")) / F.col("dev")
     flagged = joined.where((F.col("dev") > 0) & (F.abs(z) > z_limit)).select(
         "msg_id", "rateCodeId", "fare_per_mile", z.alias("z_score")

@@ -251,3 +251,20 @@ def test_deduped_vendor_totals(spark, tables_dir, messages):
         known = [p for p in ps if p is not None]
         expected[v] = sum(known) if known else None
     assert got == expected
+
+
+def test_fare_outliers(spark, tables_dir, messages):
+    by_code = defaultdict(list)
+    for m in messages:
+        miles, fare = m["tripDistance"], m["fareAmount"]
+        if miles is not None and fare is not None and miles > 0 and fare > 0:
+            by_code[m["rateCodeId"]].append((m["msg_id"], fare / miles))
+    expected = {}
+    for code, trips in by_code.items():
+        rates = np.array([rate for _, rate in trips])
+        for msg_id, rate in trips:
+            if rates.std() > 0 and abs(rate - rates.mean()) / rates.std() > 3:
+                expected[msg_id] = (code, pytest.approx(rate), pytest.approx((rate - rates.mean()) / rates.std()))
+    got = reports.fare_outlier_trips(spark, tables_dir).collect()
+    assert expected and len(got) == len(expected)
+    assert {r.msg_id: tuple(r)[1:] for r in got} == expected
