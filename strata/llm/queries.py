@@ -51,8 +51,7 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data and secrets found in every document."""
     docs = read_table(spark, tables_dir, "documents")
     found = pii.find_spans(docs, pii.fit_span_model(docs))
-    base = F.split("base", ",")
-    counts = [F.size(F.filter(base, lambda s, k=kind: s.startswith(f"{k}:"))).cast("long").alias(f"n_{kind}") for kind in pii.KINDS[:4]]
+    counts = [F.regexp_count("base", F.lit(f"{kind}:")).cast("long").alias(f"n_{kind}") for kind in pii.KINDS[:4]]
     return found.select("doc_id", *counts, F.sha2("base", 256).alias("base_sha256"), "spans")
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from strata.llm import pii, warc
+from strata.llm import pii, queries, warc
 from strata.llm.ngram_model import EliasFano
 from strata.session import new_work_dir
 
@@ -57,6 +57,15 @@ def test_base_spans_equal_plain_patterns():
     assert pii.base_spans(text) == expected and len(expected) == 6
 
 
+def test_spans_are_counted_by_kind(spark):
+    # Made up for this test.
+    texts = ["a@b.c d@e.f 1.2.3.4, 4111 1111 1111 1111; +1 (212) 555-0147", "1.2.3.4 5.6.7.8", "none", "", None]
+    folder = new_work_dir(spark, "test-personal-data")
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{folder}/documents.parquet")
+    got = queries.personal_data_spans(spark, folder).orderBy("doc_id").select("n_email", "n_ip", "n_card", "n_phone")
+    assert [tuple(r) for r in got.collect()] == [(2, 1, 1, 1), (0, 2, 0, 0), (0, 0, 0, 0), (0, 0, 0, 0), (0, 0, 0, 0)]
+
+
 def test_time_to_find_spans_grows_with_the_text():
     # Made up for this test: log lines with an address each.
     lines = "2026-03-01 12:00:01 10.0.3.7 user=ann token=ab12cd34ef56 order 1234567\n"
