@@ -35,7 +35,7 @@ from strata.operators.layers import (
 from strata.session import checkpoint_root, new_work_dir
 from strata.sources.messages import MESSAGE_SCHEMA, message_stream
 from strata.sources import fs
-from strata.sources.tables import read_messages, read_taxi_zones, read_trip_records, spread_small_scan
+from strata.sources.tables import TRIP_MESSAGES, TRIP_RECORDS, read_messages, read_taxi_zones, read_trip_records, spread_small_scan, table_pattern
 from strata.streaming.jobs import LayerPipeline, start_append, start_bronze, start_gold, start_silver
 from strata.streaming.shared import SharedTable, state_on_disk
 from strata.streaming.snapshots import SnapshotTable
@@ -44,13 +44,13 @@ from strata.streaming.upserts import KeyedTable, by_hash
 
 
 def messages_source(tables_dir: str):
-    """The message stream: the ``trip_messages`` file in ``tables_dir``."""
-    return lambda spark: message_stream(spark, tables_dir, "trip_messages.parquet")
+    """The message stream: all files of the ``trip_messages`` table in ``tables_dir``."""
+    return lambda spark: message_stream(spark, table_pattern(tables_dir, TRIP_MESSAGES))
 
 
 def records_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed bronze records (``trip_records``) as a stream."""
-    return message_stream(spark, tables_dir, "trip_records.parquet", max_files_per_trigger, BRONZE_SCHEMA)
+    return message_stream(spark, table_pattern(tables_dir, TRIP_RECORDS), None, max_files_per_trigger, BRONZE_SCHEMA)
 
 
 def new_store(spark: SparkSession, name: str, layers: tuple[Layer, ...] = LAYERS) -> LayerStore:
@@ -399,6 +399,7 @@ def stamp_ingestion_time(spark: SparkSession, tables_dir: str) -> DataFrame:
         if not fs.exists(batch.sparkSession, f"{folder}/_SUCCESS"):
             batch.write.mode("append").parquet(folder)
 
+    fs.mkdirs(spark, out)  # stays empty when there are no records
     started = int(time.time() * 1_000_000)
     (
         silver_rows(records_stream(spark, tables_dir, max_files_per_trigger=1))

@@ -254,3 +254,14 @@ def test_daily_snapshots_end_with_the_totals_of_all_messages(spark, data_dir):
         return {r[0]: pytest.approx(tuple(r[1:]), abs=0.011) for r in frame.collect()}
 
     assert {r[0]: tuple(r[1:]) for r in last.collect()} == by_vendor(totals)
+
+
+def test_streams_take_tables_of_several_files(spark):
+    folder = new_work_dir(spark, "test-table-folders")
+    spark.range(6).selectExpr("cast(id AS string) AS vendorID").repartition(3).write.parquet(f"{folder}/trip_records.parquet")
+    assert tuple(layers.stamp_ingestion_time(spark, folder).first()) == (6, 0, 0, 0)
+    assert layers.silver_conform(spark, folder).count() == 6
+    for name, bodies in (("a", BATCH_1), ("b", BATCH_2)):
+        land(spark, folder, name, bodies)
+    spark.read.parquet(f"{folder}/a", f"{folder}/b").repartition(2).write.parquet(f"{folder}/trip_messages.parquet")
+    assert layers.bronze_ingest(spark, folder).count() == len(BATCH_1 + BATCH_2)
