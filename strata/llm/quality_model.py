@@ -58,10 +58,9 @@ def _chance(total: np.ndarray | float) -> np.ndarray | float:
     return 1 / (1 + np.exp(-np.clip(total, -35, 35)))
 
 
-def fit(labelled: DataFrame, rounds: int = 3, sample: int = SAMPLE) -> np.ndarray:
-    """Weights from ``labelled`` (text, and label 0 or 1); zeros if it is empty."""
-    chosen = labelled.where("label in (0, 1)").select("text", "label", F.xxhash64("text").alias("key")).orderBy("key").limit(sample)
-    dealt = chosen.repartition(PARTS, "key").sortWithinPartitions("key")
+def summed_weights(dealt: DataFrame, rounds: int) -> DataFrame:
+    """Train on each partition of ``dealt`` (text, label); one row per bucket, however
+    many partitions: bucket, ``total`` of their weights and ``n`` that have one."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         features, rows = Features(), []
@@ -76,11 +75,23 @@ def fit(labelled: DataFrame, rounds: int = 3, sample: int = SAMPLE) -> np.ndarra
                 z[at] += gradient - step * weights
                 n[at] += gradient**2
         if rows:
-            weights = pa.array([_weights(z, n).astype(np.float32).tobytes()], pa.binary())
-            yield pa.RecordBatch.from_arrays([weights], names=["weights"])
+            weights = _weights(z, n).astype(np.float32)
+            # Every task reports the intercept, which so counts the tasks.
+            used = np.union1d([0], np.flatnonzero(weights))
+            yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(weights[used])], names=["bucket", "weight"])
+
+    return dealt.mapInArrow(train, "bucket long, weight float").groupBy("bucket").agg(F.sum("weight").alias("total"), F.count("*").alias("n"))
 
-    parts = [np.frombuffer(r["weights"], np.float32) for r in dealt.mapInArrow(train, "weights binary").collect()]
-    return np.mean(parts, axis=0) if parts else np.zeros(BUCKETS, np.float32)
+
+def fit(labelled: DataFrame, rounds: int = 3, sample: int = SAMPLE) -> np.ndarray:
+    """Weights from ``labelled`` (text, and label 0 or 1); zeros if it is empty."""
+    chosen = labelled.where("label in (0, 1)").select("text", "label", F.xxhash64("text").alias("key")).orderBy("key").limit(sample)
+    dealt = chosen.repartition(PARTS, "key").sortWithinPartitions("key")
+    found, weights = summed_weights(dealt, rounds).toArrow(), np.zeros(BUCKETS, np.float32)
+    if found.num_rows:
+        at, total, n = (found.column(c).to_numpy() for c in ("bucket", "total", "n"))
+        weights[at] = total / n[at == 0]
+    return weights
 
 
 def score(documents: DataFrame, weights: np.ndarray) -> DataFrame:

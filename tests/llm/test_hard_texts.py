@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from strata.llm import pii, queries, warc
+from strata.llm import pii, quality_model, queries, warc
 from strata.llm.ngram_model import EliasFano
 from strata.session import new_work_dir
 
@@ -97,6 +97,13 @@ def test_successor_search_between_bounds():
     assert (level.find(values[at], low, at) == -1).all()
 
 
+def test_training_tasks_report_each_bucket_once(spark):
+    # Made up for this test.
+    texts = spark.range(64).selectExpr("concat('some words and number ', id) AS text", "int(id % 2) AS label")
+    got = {r.bucket: r.n for r in quality_model.summed_weights(texts.repartition(8), 1).collect()}
+    assert quality_model.summed_weights(texts.repartition(8), 1).count() == len(got) and got[0] == 8
+
+
 def test_the_pipeline_runs_all_stages(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     documents = spark.read.parquet(f"{folder}/documents.parquet")
