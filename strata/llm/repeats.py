@@ -31,6 +31,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -128,33 +129,38 @@ def find_runs(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(find, "doc_id long, start int, n int, key long, content long, whole boolean")
 
 
-def _earlier(pieces: list[tuple[int, int, bytes]]) -> list[tuple[int, int]]:
-    """(doc_id, start) of each string in ``pieces`` that a smaller doc_id has too."""
-    pieces = sorted(pieces)
-    data = np.frombuffer(b"".join(p for _, _, p in pieces), np.uint8)
-    sizes = np.array([len(p) for _, _, p in pieces])
-    # Ranks of all suffixes by their first 8, 16, 32 and LENGTH bytes.
+def _earlier(pieces: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
+    """doc_id and start of each string in ``pieces`` (doc_id, start, piece) that a smaller doc_id has too."""
+    docs, starts = (pieces.field(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in ("doc_id", "start"))
+    by_place = np.lexsort((starts, docs))
+    docs, starts, texts = docs[by_place], starts[by_place], pieces.field("piece").take(pa.array(by_place))
+    data = np.frombuffer(b"".join(texts.to_pylist()), np.uint8)
+    sizes = pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)
+    ends = np.cumsum(sizes)
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    left = ends[owner] - np.arange(len(data))
+    # Ranks of the suffixes by their first 8, 16 and 32 bytes, where their piece has so many.
     padded = np.append(data, np.zeros(7, np.uint8)).astype(np.uint64)
     eight = np.zeros(len(data), np.uint64)
     for k in range(8):
         eight = (eight << np.uint64(8)) | padded[k : k + len(data)]
-    rank, depth = np.unique(eight, return_inverse=True)[1], 8
-    while depth < LENGTH:
-        step = min(depth, LENGTH - depth)
-        after = np.append(rank[step:], np.full(step, -1))[: len(data)]
-        rank = np.unique(rank * (len(data) + 1) + after + 1, return_inverse=True)[1]
-        depth += step
-    ends = np.cumsum(sizes)
-    owner = np.repeat(np.arange(len(pieces)), sizes)
-    inside = np.flatnonzero(np.arange(len(data)) + LENGTH <= ends[owner])
+    rank, depth = np.zeros(len(data), np.int64), 8
+    at = np.flatnonzero(left >= depth)
+    rank[at] = np.unique(eight[at], return_inverse=True)[1]
+    while 2 * depth <= LENGTH:
+        at = np.flatnonzero(left >= 2 * depth)
+        rank[at] = np.unique(rank[at] * len(data) + rank[at + depth], return_inverse=True)[1]
+        depth *= 2
+    inside = np.flatnonzero(left >= LENGTH)
+    whole = rank[inside] * len(data) + rank[inside + LENGTH - depth]
     # In suffix order, alike strings lie together, the earliest document first.
-    order = inside[np.argsort(rank[inside], kind="stable")]
-    new = np.append(True, np.diff(rank[order]) != 0)
-    docs = np.array([d for d, _, _ in pieces])[owner[order]]
-    first = docs[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
-    starts = np.array([s for _, s, _ in pieces])[owner[order]] + order - (ends - sizes)[owner[order]]
-    later = docs > first
-    return list(zip(docs[later].tolist(), starts[later].tolist(), strict=True))
+    order = np.argsort(whole, kind="stable")
+    new = np.append(True, np.diff(whole[order]) != 0)[: len(order)]
+    place = inside[order]
+    found = docs[owner[place]]
+    later = found > found[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+    place = place[later]
+    return found[later], starts[owner[place]] + place - (ends - sizes)[owner[place]]
 
 
 def _by_document(found: DataFrame) -> DataFrame:
@@ -211,9 +217,8 @@ def repeated_strings(texts: DataFrame) -> DataFrame:
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            every = [tuple(p.values()) for group in batch.column("pieces").to_pylist() for p in group]
-            later = np.array(_earlier(every), np.int64).reshape(-1, 2)
-            yield pa.RecordBatch.from_arrays([pa.array(later[:, 0]), pa.array(later[:, 1].astype(np.int32))], names=["doc_id", "start"])
+            docs, starts = _earlier(batch.column("pieces").flatten())
+            yield pa.RecordBatch.from_arrays([pa.array(docs), pa.array(starts.astype(np.int32))], names=["doc_id", "start"])
 
     small = pieces.where("not large").groupBy("key").agg(F.collect_list(F.struct("doc_id", "start", "piece")).alias("pieces"))
     matched = small.where(F.size("pieces") > 1).select("pieces").mapInArrow(match, "doc_id long, start int")

@@ -4,11 +4,12 @@ import re
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from strata.llm import pii, quality_model, queries, warc
+from strata.llm import pii, quality_model, queries, repeats, warc
 from strata.llm.ngram_model import EliasFano
 from strata.session import new_work_dir
 
@@ -97,6 +98,19 @@ def test_successor_search_between_bounds():
     assert (level.find(values[at], low, at) == -1).all()
 
 
+def test_strings_of_earlier_documents_in_pieces_of_any_length():
+    rng = np.random.default_rng(2)
+    text = rng.choice(list(b"ab"), 150).astype(np.uint8).tobytes()
+    cuts = [(int(rng.integers(5)), 200 * i, text[a : a + 50 + i]) for i, a in enumerate(rng.integers(0, 60, 30).tolist())]
+    strings = [(p[k : k + 50], doc, start + k) for doc, start, p in cuts for k in range(len(p) - 49)]
+    first = {}
+    for string, doc, _ in strings:
+        first[string] = min(doc, first.get(string, doc))
+    pieces = pa.array([dict(zip(("doc_id", "start", "piece"), c, strict=True)) for c in cuts])
+    got = zip(*(a.tolist() for a in repeats._earlier(pieces)), strict=True)
+    assert sorted(got) == sorted((doc, at) for string, doc, at in strings if doc > first[string])
+
+
 def test_training_tasks_report_each_bucket_once(spark):
     # Made up for this test.
     texts = spark.range(64).selectExpr("concat('some words and number ', id) AS text", "int(id % 2) AS label")
