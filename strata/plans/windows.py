@@ -22,6 +22,7 @@ from strata.operators import broker
 from strata.operators.layers import parse_messages
 from strata.plans.layers import messages_source, new_store
 from strata.session import new_work_dir
+from strata.streaming.shared import state_in_few_parts
 from strata.streaming.upserts import KeyedTable, by_day, replace_by_key
 from strata.streaming.tables import Layer
 from strata.streaming.jobs import start_append
@@ -98,7 +99,9 @@ def append_closed_hours(messages: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("trips"), round2(F.sum("totalAmount")).alias("amount"))
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "vendorID", "trips", "amount")
     )
-    start_append(store, closed, WATERMARKED.key, "hourly_watermarked", available_now=True).awaitTermination()
+    with state_in_few_parts(messages.sparkSession):
+        query = start_append(store, closed, WATERMARKED.key, "hourly_watermarked", available_now=True)
+    query.awaitTermination()
     return store.scan(WATERMARKED.key)
 
 

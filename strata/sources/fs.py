@@ -46,6 +46,17 @@ def rename(spark: SparkSession, path: str, new: str) -> None:
         raise FileExistsError(new)
 
 
+def set_modified(spark: SparkSession, path: str, seconds: int) -> None:
+    """Set a file's modification time, by which a stream orders the files it finds.
+
+    Raises on storage that doesn't keep such a time (some object stores).
+    """
+    fs, p = _fs_and_path(spark, path)
+    fs.setTimes(p, seconds * 1000, -1)
+    if fs.getFileStatus(p).getModificationTime() != seconds * 1000:
+        raise OSError(f"the storage keeps no modification time set for {path}")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file that readers see whole or not at all."""
     folder, _, name = path.rpartition("/")

@@ -265,3 +265,19 @@ def test_streams_take_tables_of_several_files(spark):
         land(spark, folder, name, bodies)
     spark.read.parquet(f"{folder}/a", f"{folder}/b").repartition(2).write.parquet(f"{folder}/trip_messages.parquet")
     assert layers.bronze_ingest(spark, folder).count() == len(BATCH_1 + BATCH_2)
+
+
+def test_closed_hours_keep_their_state_in_few_parts(spark):
+    # Made up for this test: one trip in each of 48 hours.
+    body = """encode('{"vendorID":"a","tpepPickupDateTime":' || id * 3600000 || ',"totalAmount":1.5}', 'UTF-8') AS body"""
+    folder, parts = new_work_dir(spark, "test-hours"), spark.conf.get("spark.sql.shuffle.partitions")
+    spark.range(48).selectExpr("id AS msg_id", body).write.parquet(folder)
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        closed = windows.append_closed_hours(message_stream(spark, folder, "*.parquet"))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+    # The latest pickup is at 47:00, so hours that ended by 45:00 are closed.
+    assert sorted((r.window_start.timestamp() / 3600, r.trips, r.amount) for r in closed.collect()) == [(h, 1, 1.5) for h in range(45)]
+    assert len(closed.inputFiles()) <= 2 * 8  # a file for each part of the state in both micro-batches
